@@ -352,3 +352,30 @@ def materialize_tables(spark: SparkSession, folder: str) -> DataFrame:
     infos = [catalog.table_info(spark, run.table(name))
              for name in (INVOICES_BRONZE, "invoices_silver", GOLD_TABLE)]
     return spark.createDataFrame(infos, "table_name string, quality string, comment string, row_count bigint")
+
+
+# ---------------------------------------------------------------- queries: event log
+
+APPEND_RUN_ID = "run-0001"
+
+
+def event_log_append(spark: SparkSession, folder: str, update_id: str = APPEND_RUN_ID) -> DataFrame:
+    """Record the clean tables' rule counters as event-log rows of one run and read them back.
+
+    The counters (as in :func:`expectation_metrics`) and each clean table's kept row count are
+    appended to the job's event log - one ``flow_progress`` event per dataset, in the runtime's
+    JSON shape - which is only ever appended to. The result is the appended events flattened.
+    """
+    from datetime import datetime, timezone
+
+    from strata.operators import run_log
+
+    run = JobRun.fresh(spark, "event-log-append")
+    rules = rules_of(spark, folder)
+    counts = expectation_metrics(spark, folder)
+    invoices, customers = (clean_invoices(invoices_bronze(spark, folder), rules),
+                           clean_customers(customers_bronze(spark, folder), rules))
+    kept = output_rows(CUSTOMER_SILVER, customers).unionByName(output_rows(INVOICES_SILVER, invoices))
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    run_log.append_events(run_log.flow_events(counts, kept, update_id, at), run.log_path)
+    return run_log.logged_counters(run.event_log(), update_id)

@@ -57,14 +57,20 @@ def unique_key_check(invoices: DataFrame) -> DataFrame:
 
 def duplicate_invoice_keys(invoices: DataFrame) -> DataFrame:
     """Keys on two or more lines, with the number of distinct full rows among them (ignoring
-    ``load_time``, so exact repeats delivered again count once). Two aggregations: distinct
-    rows with their multiplicity, then per key."""
+    ``load_time``, so exact repeats delivered again count once).
+
+    Repeated keys are found on the two key columns first (partial aggregation keeps this
+    narrow); only their lines are then grouped on all columns. The semi join matches NULL key
+    parts (null-safe equality), and AQE broadcasts the repeated keys when they turn out small.
+    """
+    repeated = unique_key_check(invoices).filter(F.col("counter") >= 2).select(*INVOICE_KEY)
+    match = [invoices[k].eqNullSafe(repeated[k]) for k in INVOICE_KEY]
+    lines = invoices.join(repeated, match, "left_semi")
     content = [c for c in invoices.columns if c != "load_time"]
-    per_row = invoices.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = lines.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"))
     return (per_row.groupBy(*INVOICE_KEY)
             .agg(F.sum("copies").cast("bigint").alias("counter"),
-                 F.count(F.lit(1)).alias("distinct_rows"))
-            .filter(F.col("counter") >= 2))
+                 F.count(F.lit(1)).alias("distinct_rows")))
 
 
 def distinct_invoice_customer_pairs(invoices: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ which some key first breaks the rule is recorded as a violation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,11 +22,17 @@ from strata.operators.checks import INVOICE_KEY
 from strata.streaming.runner import batch_writes
 
 
-def _update_writer(keys: list[str], out_path: str, violations_path: str, limit: int):
+def _update_writer(out_path: str, violations_path: str, limit: int):
+    """Store the keys a batch changed and, in the same pass (``observe``), count those that
+    reached ``limit``; a batch with such keys is recorded as a violation."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_writes(batch, out_path, batch_id)
-        broken = batch.filter(F.col("counter") >= limit).agg(F.count(F.lit(1)).alias("keys"))
-        batch_writes(broken.filter(F.col("keys") > 0), violations_path, batch_id)
+        observation = Observation(f"violations_{batch_id}")
+        observed = batch.observe(observation, F.count_if(F.col("counter") >= limit).alias("keys"))
+        batch_writes(observed, out_path, batch_id)
+        broken = int(observation.get["keys"])
+        if broken:
+            flag = batch.sparkSession.createDataFrame([(broken,)], "keys bigint")
+            batch_writes(flag, violations_path, batch_id)
     return write
 
 
@@ -34,7 +40,7 @@ def start_unique_key_stream(clean_invoices: DataFrame, out_path: str, violations
                             checkpoint: str) -> StreamingQuery:
     counts = clean_invoices.groupBy(*INVOICE_KEY).agg(F.count(F.lit(1)).alias("counter"))
     return (counts.writeStream.outputMode("update")
-            .foreachBatch(_update_writer(INVOICE_KEY, out_path, violations_path, 2))
+            .foreachBatch(_update_writer(out_path, violations_path, 2))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -43,7 +49,7 @@ def start_single_customer_stream(clean_invoices: DataFrame, out_path: str, viola
     pairs = clean_invoices.select("invoice_no", "customer_id").dropDuplicates(["invoice_no", "customer_id"])
     counts = pairs.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("counter"))
     return (counts.writeStream.outputMode("update")
-            .foreachBatch(_update_writer(["invoice_no"], out_path, violations_path, 2))
+            .foreachBatch(_update_writer(out_path, violations_path, 2))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -38,7 +38,7 @@ def monthly_sales_by_country(invoices: DataFrame) -> DataFrame:
                  F.count_distinct("invoice_no").alias("invoices")))
 
 
-def approx_distinct_invoice_keys(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_invoice_keys(invoices: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Line count and a HyperLogLog++ estimate of distinct ``(invoice_no, stock_code)`` keys.
 
     NULL parts are values: each part is paired with a NULL flag so that, say, (NULL, 'x') and

@@ -31,6 +31,8 @@ def reference_sql() -> dict[str, str]:
         "audit_invoices": retail_sql.INVOICE_AUDIT_COUNTS,
         "audit_row_count": retail_sql.GOLD_ROW_COUNT,
         "integration_test_run": retail_sql.INTEGRATION_CONSTRAINTS,
+        "customer_name_history": retail_sql.CUSTOMER_NAME_VERSIONS,
+        "late_invoice_lines": retail_sql.LATE_LINES_PER_FILE,
         "latest_event_time": reports_sql.NEWEST_RUN_EVENT_TIME,
         "latest_update_filter": reports_sql.LATEST_RUN_EVENTS,
         "latest_run_expectations": reports_sql.LATEST_RUN_TEST_COUNTERS,

@@ -379,3 +379,23 @@ def event_log_append(spark: SparkSession, folder: str, update_id: str = APPEND_R
     at = datetime(2024, 1, 1, tzinfo=timezone.utc)
     run_log.append_events(run_log.flow_events(counts, kept, update_id, at), run.log_path)
     return run_log.logged_counters(run.event_log(), update_id)
+
+
+# ---------------------------------------------------------------- queries: delivery history
+
+def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean customers re-delivered over time: deliveries, distinct names and the latest name."""
+    from strata.operators import history
+
+    _, customers = silver_tables(spark, folder)
+    return history.customer_name_history(customers)
+
+
+def late_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered invoice file, clean lines loaded more than 30 days after their invoice date."""
+    from strata.operators import history
+
+    rules = rules_of(spark, folder)
+    conformed = conform.conform_invoices(invoices_bronze(spark, folder), keep={"source_file": "source_file"})
+    clean = expectations.expect_or_drop(conformed, select_rules(rules, INVOICES_SILVER, (DROP,)))
+    return history.late_invoice_lines(clean)

@@ -196,3 +196,19 @@ UNION ALL SELECT 'TEST_invoice_silver', 'no_null_invoice_id', invoice_no_null_co
 UNION ALL SELECT 'TEST_invoice_silver', 'number_invoice_id', invoice_no_number_count, invoice_no_number_count = 0 FROM i
 UNION ALL SELECT 'TEST_invoice_silver', 'quantity_greater_than_zero', quantity_count, quantity_count = 0 FROM i
 UNION ALL SELECT 'TEST_uk_aggregation', 'aggregation_count', row_count, row_count = 2 FROM g"""
+
+CUSTOMER_NAME_VERSIONS = CLEAN_TABLES + """
+SELECT customer_id, count(*) AS deliveries, count(DISTINCT customer_name) AS names,
+       min(load_time) AS first_load_time, max(load_time) AS last_load_time,
+       (list(customer_name ORDER BY load_time DESC, customer_name DESC))[1] AS latest_name
+FROM customer_silver GROUP BY customer_id"""
+
+LATE_LINES_PER_FILE = CLEAN_TABLES + """
+, clean_lines AS (
+    SELECT source_file, invoice_date,
+           floor(epoch(load_time) / 86400) - (invoice_date - DATE '1970-01-01') AS delay
+    FROM invoice_checks
+    WHERE r_invoice_no_not_null_and_number AND r_customer_id_not_null AND "r_quantity_non-negative")
+SELECT source_file, count(*) AS lines, count(invoice_date) AS dated_lines,
+       count(*) FILTER (WHERE delay > 30) AS late_lines, CAST(max(delay) AS BIGINT) AS max_delay_days
+FROM clean_lines GROUP BY source_file"""

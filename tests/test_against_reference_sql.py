@@ -32,6 +32,8 @@ JOBS = {
     "audit_invoices": retail.audit_invoices,
     "audit_row_count": retail.audit_row_count,
     "integration_test_run": retail.integration_test_run,
+    "customer_name_history": retail.customer_name_history,
+    "late_invoice_lines": retail.late_invoice_lines,
     "latest_event_time": reports.latest_event_time,
     "latest_update_filter": reports.latest_update_filter,
     "latest_run_expectations": reports.latest_run_expectations,

@@ -45,3 +45,15 @@ def test_gold_prunes_stored_clean_table_by_year(spark, data_dir):
     plan = _plan(sales.daily_sales(stored))
     assert "PartitionFilters: [isnotnull(invoice_year" in plan and "(invoice_year" in plan
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,United Kingdom)]" in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_distinct_key_estimate_within_three_percent(spark, data_dir, scale):
+    from strata.operators import checks
+
+    folder = f"{data_dir}/{scale}"
+    estimate = retail.approx_distinct_invoice_keys(spark, folder).first()
+    invoices, _ = retail.silver_tables(spark, folder)
+    exact = checks.unique_key_check(invoices).count()
+    assert estimate["lines"] == invoices.count()
+    assert abs(estimate["distinct_keys"] - exact) <= 0.03 * exact

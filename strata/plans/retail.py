@@ -315,11 +315,13 @@ def integration_test_run(spark: SparkSession, folder: str, expected_gold_rows: i
     customers = publish_customers_silver(run, customers_bronze(spark, folder), rules)
     invoices = publish_invoices_silver(run, invoices_bronze(spark, folder), rules)
     gold = publish_gold(run, invoices)
-    results = audits.evaluate_constraints(
-        {"TEST_customer_silver": audits.audit_customers(customers),
-         "TEST_invoice_silver": audits.audit_invoices(invoices),
-         "TEST_uk_aggregation": audits.audit_row_count(gold)},
-        audits.integration_constraints(expected_gold_rows))
+    # The audit datasets are temporary: named for this session, never published.
+    audit_sets = {
+        "TEST_customer_silver": audits.audit_customers(customers),
+        "TEST_invoice_silver": audits.audit_invoices(invoices),
+        "TEST_uk_aggregation": audits.audit_row_count(gold)}
+    audit_sets = {name: catalog.temporary_dataset(df, f"{run.schema}_{name}") for name, df in audit_sets.items()}
+    results = audits.evaluate_constraints(audit_sets, audits.integration_constraints(expected_gold_rows))
     rows = [r.asDict() for r in results.collect()]
     counts = spark.createDataFrame(
         [dict(dataset=r["dataset"], rule_name=r["rule_name"], action=FAIL,

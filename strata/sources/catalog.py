@@ -45,6 +45,12 @@ def materialize_table(df: DataFrame, name: str, quality: str | None = None,
     return df.sparkSession.table(name)
 
 
+def temporary_dataset(df: DataFrame, name: str) -> DataFrame:
+    """Name an intermediate result for this session without publishing it (a temporary view)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def table_info(spark: SparkSession, name: str) -> dict:
     """``quality`` property, comment (NULL when none) and stored row count of a table."""
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}

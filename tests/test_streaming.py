@@ -155,3 +155,17 @@ def test_csv_ingest_exactly_once(spark, scratch):
                            ("4", "d", "customers/20200103/c.csv")], key=repr)
     typed = lambda schema: [(f.name, f.dataType) for f in schema.fields]
     assert typed(spark.read.parquet(table).schema) == typed(bronze_schema("customers"))
+
+
+def test_inferred_feed_schema_and_fixture_rows(spark, scratch):
+    from strata.sources.landing import fixture_bronze, infer_feed_schema, read_feed
+
+    landing = f"{scratch}/landing"
+    _write_csv(f"{landing}/invoices/d1/a.csv",
+               "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+               '"536001","85123A","HEART",6,"07-01-2022 10.54",2.55,17850,"United Kingdom"\n')
+    inferred = {f.name: f.dataType.simpleString() for f in infer_feed_schema(spark, landing, "invoices").fields}
+    assert inferred["Quantity"] == "int" and inferred["UnitPrice"] == "double" and inferred["StockCode"] == "string"
+    assert read_feed(spark, landing, "invoices").first()["source_file"] == "invoices/d1/a.csv"
+    rows = fixture_bronze(spark, "customers", [("1", "A"), (None, "Nice Name")], load_time=T0)
+    assert [tuple(r) for r in rows.collect()] == [("1", "A", T0, "fixture"), (None, "Nice Name", T0, "fixture")]

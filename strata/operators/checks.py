@@ -114,6 +114,11 @@ def integrity_checks(invoices: DataFrame, customers: DataFrame, rules: list[Rule
         selected = select_rules(rules, dataset)
         if selected:
             parts.append(rule_counts(output, selected))
+    if not parts:
+        # No fail rule is configured for any check: nothing can be violated.
+        return invoices.sparkSession.createDataFrame(
+            [], "dataset string, rule_name string, passed_records bigint, failed_records bigint, "
+                "violated boolean")
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

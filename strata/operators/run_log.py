@@ -188,6 +188,53 @@ def flow_progress_metrics(log: DataFrame) -> DataFrame:
                     json_count(F.col("doc"), "$.flow_progress.data_quality.dropped_records").alias("dropped_records")))
 
 
+def table_publish_history(log: DataFrame, flow_name: str) -> DataFrame:
+    """Per run: when it started, its final state, and whether it published ``flow_name``.
+
+    A run's state is the ``update_progress.state`` of its newest state event; the table counts
+    as published when the run has a ``flow_progress`` event of that flow with status COMPLETED
+    and a whole ``metrics.num_output_rows``, whose newest one gives the row count and time.
+    Ties on time go to the greater event id. One aggregation keyed by run id: a run holding a
+    large share of the log is collapsed by the partial aggregate before the shuffle.
+    """
+    parsed = run_events(log).select(
+        "id", "timestamp", "event_type", F.col("origin.update_id").alias("update_id"),
+        F.col("origin.flow_name").alias("flow_name"), parse_details(F.col("details")).alias("doc"))
+    doc = F.col("doc")
+    completed = ((F.col("event_type") == "flow_progress") & (F.col("flow_name") == flow_name)
+                 & (json_text(doc, "$.flow_progress.status") == "COMPLETED"))
+    # Each JSON path is read once per event, before the aggregate.
+    events = parsed.select(
+        "update_id", "timestamp", "id",
+        F.when(F.col("event_type") == "update_progress",
+               json_text(doc, "$.update_progress.state")).alias("state"),
+        F.when(completed, json_count(doc, "$.flow_progress.metrics.num_output_rows")).alias("written"))
+
+    def newest(name):
+        # Struct order is (time, id, value); a NULL field sorts lowest, so timed events win.
+        value = F.col(name)
+        return F.max(F.when(value.isNotNull(), F.struct("timestamp", "id", value.alias("v"))))
+
+    per_run = events.groupBy("update_id").agg(
+        F.min("timestamp").alias("started_at"), newest("state").alias("s"), newest("written").alias("w"))
+    return per_run.select(
+        "update_id", "started_at", F.col("s.v").alias("run_state"),
+        F.col("w").isNotNull().alias("published"), F.col("w.v").alias("published_rows"),
+        F.col("w.timestamp").alias("published_at"))
+
+
+def table_written_event(update_id: str, flow_name: str, rows: int, at: datetime,
+                        spark: SparkSession, pipeline_id: str = "strata",
+                        pipeline_name: str = "strata_retail") -> DataFrame:
+    """One ``flow_progress`` event recording that a run wrote ``rows`` rows to a table."""
+    details = '{"flow_progress": {"status": "COMPLETED", "metrics": {"num_output_rows": %d}}}' % rows
+    return spark.createDataFrame(
+        [(f"{update_id}-{flow_name}", at, (pipeline_id, pipeline_name, update_id, flow_name),
+          "flow_progress", "INFO", f"Flow '{flow_name}' is COMPLETED.", details)],
+        "id string, timestamp timestamp, origin struct<pipeline_id string, pipeline_name string, "
+        "update_id string, flow_name string>, event_type string, level string, message string, details string")
+
+
 def flow_events(counts: DataFrame, output_rows: DataFrame, update_id: str, at: datetime,
                 pipeline_id: str = "strata", pipeline_name: str = "strata_retail") -> DataFrame:
     """Event-log rows recording a run's rule counters, one ``flow_progress`` event per dataset.

@@ -66,6 +66,12 @@ class JobRun:
         events = run_log.flow_events(counts, output_rows, self.update_id, now)
         run_log.append_events(events, self.log_path)
 
+    def log_table_written(self, name: str, rows: int) -> None:
+        """Append an event recording that this run wrote ``rows`` rows to table ``name``."""
+        now = datetime.now(timezone.utc)
+        run_log.append_events(run_log.table_written_event(self.update_id, name, rows, now, self.spark),
+                              self.log_path)
+
     def log_state(self, state: str) -> None:
         now = datetime.now(timezone.utc)
         run_log.append_events(run_log.run_state_event(self.update_id, state, now, self.spark),

@@ -43,4 +43,5 @@ def reference_sql() -> dict[str, str]:
         "run_verdict_history": reports_sql.VERDICT_PER_RUN,
         "latest_run_verdict_per_job": reports_sql.LATEST_VERDICT_PER_PIPELINE,
         "flow_progress_metrics": reports_sql.ROWS_WRITTEN_PER_FLOW,
+        "gold_publish_history": reports_sql.GOLD_PUBLISH_PER_RUN,
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import run_log
+from strata.plans.retail import GOLD_TABLE
 from strata.sources.tables import EVENT_LOG, read_table
 
 
@@ -53,3 +54,9 @@ def latest_run_verdict_per_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def flow_progress_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return run_log.flow_progress_metrics(event_log(spark, folder))
+
+
+def gold_publish_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run of the log: its final state and whether it published the gold table, with the
+    row count written - to see which runs left the published gold rows stale."""
+    return run_log.table_publish_history(event_log(spark, folder), GOLD_TABLE)

@@ -90,3 +90,34 @@ SELECT id AS event_id, origin.update_id AS update_id, origin.flow_name AS flow_n
 FROM event_log
 WHERE json_valid(details)
   AND coalesce(json_type(json_extract(details, '$.flow_progress.metrics.num_output_rows')) <> 'NULL', false)"""
+
+# Per run: start, newest state, and the newest COMPLETED write of the gold flow with a whole
+# row count. NULL times and ids sort lowest, as in the Spark struct ordering.
+GOLD_PUBLISH_PER_RUN = r"""
+WITH ev AS (
+    SELECT id, timestamp, origin.update_id AS update_id,
+           CASE WHEN json_valid(details) THEN
+               CASE WHEN event_type = 'update_progress'
+                    THEN json_extract_string(details, '$.update_progress.state') END END AS state,
+           CASE WHEN json_valid(details) THEN
+               CASE WHEN event_type = 'flow_progress' AND origin.flow_name = 'daily_sales_uk_2022'
+                         AND json_extract_string(details, '$.flow_progress.status') = 'COMPLETED'
+                    THEN TRY_CAST(NULLIF(regexp_extract(json_extract_string(details, '$.flow_progress.metrics.num_output_rows'), '^\s*(-?[0-9]+)\s*$', 1), '') AS BIGINT)
+               END END AS gold_rows
+    FROM event_log WHERE origin.update_id IS NOT NULL),
+runs AS (SELECT update_id, min(timestamp) AS started_at FROM ev GROUP BY update_id),
+states AS (
+    SELECT update_id, state,
+           row_number() OVER (PARTITION BY update_id
+                              ORDER BY timestamp DESC NULLS LAST, id DESC NULLS LAST, state DESC) AS rn
+    FROM ev WHERE state IS NOT NULL),
+writes AS (
+    SELECT update_id, gold_rows, timestamp,
+           row_number() OVER (PARTITION BY update_id
+                              ORDER BY timestamp DESC NULLS LAST, id DESC NULLS LAST, gold_rows DESC) AS rn
+    FROM ev WHERE gold_rows IS NOT NULL)
+SELECT r.update_id, r.started_at, s.state AS run_state, w.gold_rows IS NOT NULL AS published,
+       w.gold_rows AS published_rows, w.timestamp AS published_at
+FROM runs r
+LEFT JOIN states s ON s.update_id = r.update_id AND s.rn = 1
+LEFT JOIN writes w ON w.update_id = r.update_id AND w.rn = 1"""

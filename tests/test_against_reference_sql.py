@@ -44,6 +44,7 @@ JOBS = {
     "run_verdict_history": reports.run_verdict_history,
     "latest_run_verdict_per_job": reports.latest_run_verdict_per_job,
     "flow_progress_metrics": reports.flow_progress_metrics,
+    "gold_publish_history": reports.gold_publish_history,
 }
 
 

@@ -93,6 +93,8 @@ def test_integrity_checks(customers, invoices):
     result = {r["dataset"]: r["violated"] for r in checks.integrity_checks(inv, cust, list(DEFAULT_RULES)).collect()}
     assert result == {"expect_customer_id_both_tables": True, "invoice_no_stock_code_pk": False,
                       "one_customer_id_per_invoice_no": True}
+    no_fail_rules = [r for r in DEFAULT_RULES if r.action != "fail"]
+    assert checks.integrity_checks(inv, cust, no_fail_rules).count() == 0
 
 
 def test_null_outcomes_fail_and_double_breakers_drop_once(spark):

@@ -92,3 +92,49 @@ def test_appended_counters_read_back(spark, scratch):
     assert back == [("ds", "r1", 5, 1, 5), ("ds", "r2", 6, 0, 5)]
     flows = run_log.flow_progress_metrics(log).filter(F.col("update_id") == "run-new").first()
     assert (flows["status"], flows["num_output_rows"], flows["dropped_records"]) == ("COMPLETED", 5, 1)
+
+
+def _run_event(i, minutes, run, event_type, flow, details):
+    at = None if minutes is None else T0 + dt.timedelta(minutes=minutes)
+    return (f"e{i}", at, ("p1", "name-p1", run, flow), event_type, "INFO", "m", details)
+
+
+def test_table_publish_history(spark):
+    state = '{"update_progress": {"state": "%s"}}'
+    wrote = '{"flow_progress": {"status": "COMPLETED", "metrics": {"num_output_rows": %s}}}'
+    log = _log(spark, [
+        # published twice: the newer write counts; its state tie on time goes to the greater id
+        _run_event(1, 1, "run-a", "update_progress", None, state % "RUNNING"),
+        _run_event(2, 2, "run-a", "flow_progress", "gold", wrote % 5),
+        _run_event(3, 3, "run-a", "flow_progress", "gold", wrote % '"7"'),
+        _run_event(4, 4, "run-a", "update_progress", None, state % "FAILED"),
+        _run_event(5, 4, "run-a", "update_progress", None, state % "COMPLETED"),
+        _run_event(6, None, "run-a", "update_progress", None, state % "CANCELED"),
+        # no write of the gold flow: another flow, a running one, a fractional count, bad JSON
+        _run_event(7, 1, "run-b", "flow_progress", "silver", wrote % 9),
+        _run_event(8, 2, "run-b", "flow_progress", "gold", '{"flow_progress": {"status": "RUNNING"}}'),
+        _run_event(9, 3, "run-b", "flow_progress", "gold", wrote % 2.5),
+        _run_event(10, 4, "run-b", "flow_progress", "gold", '{"flow_progress": {"status": "COMPL'),
+        _run_event(11, 5, "run-b", "update_progress", None, state % "FAILED"),
+        # a write but no state event; an event outside any run is ignored
+        _run_event(12, 6, "run-c", "flow_progress", "gold", wrote % 0),
+        _run_event(13, 7, None, "update_progress", None, state % "COMPLETED"),
+    ])
+    rows = {r["update_id"]: (r["started_at"], r["run_state"], r["published"], r["published_rows"],
+                             r["published_at"])
+            for r in run_log.table_publish_history(log, "gold").collect()}
+    minute = [T0 + dt.timedelta(minutes=m) for m in range(8)]
+    assert rows == {
+        "run-a": (minute[1], "COMPLETED", True, 7, minute[3]),
+        "run-b": (minute[1], "FAILED", False, None, None),
+        "run-c": (minute[6], None, True, 0, minute[6]),
+    }
+
+
+def test_written_table_event_reads_back(spark, scratch):
+    path = f"{scratch}/log"
+    run_log.append_events(run_log.table_written_event("run-x", "gold", 12, T0, spark), path)
+    run_log.append_events(run_log.run_state_event("run-x", "COMPLETED", T0, spark), path)
+    row = run_log.table_publish_history(run_log.read_event_log(spark, path), "gold").first()
+    assert (row["update_id"], row["run_state"], row["published"], row["published_rows"]) == (
+        "run-x", "COMPLETED", True, 12)

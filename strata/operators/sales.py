@@ -38,9 +38,13 @@ def monthly_sales_by_country(invoices: DataFrame) -> DataFrame:
                  F.count_distinct("invoice_no").alias("invoices")))
 
 
-def approx_distinct_invoice_keys(invoices: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_invoice_keys(invoices: DataFrame, rsd: float = 0.0062) -> DataFrame:
     """Line count and a HyperLogLog++ estimate of distinct ``(invoice_no, stock_code)`` keys.
 
+    The default ``rsd`` gives 2^15 registers (standard error 0.61%, so a 3% error is about five
+    standard errors). One more bit of precision doubles the per-task buffer, and with it the
+    fixed cost of every partial and final aggregate, for accuracy the report does not need.
+
     NULL parts are values: each part is paired with a NULL flag so that, say, (NULL, 'x') and
     ('x', NULL) hash differently. The sketch is a fixed-size buffer per task, merged once.
     """

@@ -47,7 +47,7 @@ def test_gold_prunes_stored_clean_table_by_year(spark, data_dir):
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,United Kingdom)]" in plan
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_distinct_key_estimate_within_three_percent(spark, data_dir, scale):
     from strata.operators import checks
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators import audits, checks, columns, conform, expectations, sales
+from strata.operators import audits, checks, columns, conform, expectations, quarantine, sales
 from strata.operators.expectations import (
     CUSTOMER_SILVER, DEFAULT_RULES, DROP, FAIL, INVOICES_SILVER, WARN, Rule, select_rules)
 from strata.plans.context import JobRun, output_rows
@@ -188,22 +188,12 @@ def expect_or_warn(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine view: each conformed invoice line with each drop or warn rule it breaks."""
-    _, invoice_rules = _row_rules(spark, folder)
-    conformed = conform.conform_invoices(invoices_bronze(spark, folder),
-                                         keep={"source_file": "source_file", "invoice_date_text": "InvoiceDate"})
-    return expectations.rule_violations(
-        conformed, invoice_rules,
-        ["source_file", "invoice_no", "stock_code", "quantity", "customer_id", "invoice_date_text"])
+    return quarantine.invoice_violations(invoices_bronze(spark, folder), rules_of(spark, folder))
 
 
 def customer_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine view: each conformed customer row with each drop rule it breaks."""
-    customer_rules, _ = _row_rules(spark, folder, (DROP,))
-    conformed = conform.conform_customers(customers_bronze(spark, folder),
-                                          keep={"source_file": "source_file", "customer_id_text": "CustomerID"})
-    return expectations.rule_violations(
-        conformed, customer_rules,
-        ["source_file", "customer_id_text", "customer_id", "customer_name"]).drop("action")
+    return quarantine.customer_violations(customers_bronze(spark, folder), rules_of(spark, folder))
 
 
 def rule_metrics_by_file(spark: SparkSession, folder: str) -> DataFrame:

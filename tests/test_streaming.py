@@ -169,3 +169,37 @@ def test_inferred_feed_schema_and_fixture_rows(spark, scratch):
     assert read_feed(spark, landing, "invoices").first()["source_file"] == "invoices/d1/a.csv"
     rows = fixture_bronze(spark, "customers", [("1", "A"), (None, "Nice Name")], load_time=T0)
     assert [tuple(r) for r in rows.collect()] == [("1", "A", T0, "fixture"), (None, "Nice Name", T0, "fixture")]
+
+
+def test_quarantine_stream_equals_batch_views(spark, scratch):
+    from strata.operators import quarantine as batch_quarantine
+    from strata.streaming import quarantine
+
+    ddl = INVOICE_DDL + ", source_file string"
+    cust_ddl = CUSTOMER_DDL + ", source_file string"
+    invoices = [[r + (f"inv-{i}.csv",) for r in batch] for i, batch in enumerate(BATCHES)]
+    # made-up customers: a blank id, a one-letter name, a NULL name, a fractional id, a clean row
+    customers = [[("", "Ann", T0, "c-0.csv"), ("7", "B", T0, "c-0.csv")],
+                 [("8", None, T0, "c-1.csv"), ("9.0", "Cleo", T0, "c-1.csv"), ("10", "Dan", T0, "c-1.csv")]]
+    for dataset, batches, schema in ((INVOICES_SILVER, invoices, ddl), (CUSTOMER_SILVER, customers, cust_ddl)):
+        raw, sink, ck = f"{scratch}/{dataset}_raw", f"{scratch}/{dataset}_q", f"{scratch}/{dataset}_ck"
+        for rows in batches:
+            _feed(spark, raw, rows, schema)
+            run_available(quarantine.start_quarantine_stream(
+                _stream(spark, raw, schema), dataset, DEFAULT_RULES, sink, ck))
+        run_available(quarantine.start_quarantine_stream(  # nothing new: nothing appended
+            _stream(spark, raw, schema), dataset, DEFAULT_RULES, sink, ck))
+        every_row = spark.createDataFrame([r for b in batches for r in b], schema)
+        streamed = quarantine.read_quarantine(spark, every_row.schema, dataset, DEFAULT_RULES, sink)
+        batch = batch_quarantine.VIOLATIONS[dataset](every_row, DEFAULT_RULES)
+        assert streamed.columns == batch.columns
+        assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+        assert batch.count() > 0
+
+
+def test_quarantine_read_before_any_batch(spark, scratch):
+    from strata.streaming import quarantine
+
+    schema = spark.createDataFrame([], INVOICE_DDL + ", source_file string").schema
+    empty = quarantine.read_quarantine(spark, schema, INVOICES_SILVER, DEFAULT_RULES, f"{scratch}/none")
+    assert empty.count() == 0 and "rule_name" in empty.columns

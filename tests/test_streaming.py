@@ -4,8 +4,6 @@ saved progress, late rows revise results, and a run with nothing new changes not
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from strata.operators import checks as batch_checks
 from strata.operators import conform, expectations, sales
 from strata.operators.expectations import CUSTOMER_SILVER, DEFAULT_RULES, DROP, INVOICES_SILVER, select_rules

@@ -34,9 +34,9 @@ _PIECE = 1 << 18
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
-def _loads(data: np.ndarray, first: int, count: int, order: str = "<") -> np.ndarray:
-    """The eight bytes at each of ``count`` places as one number each."""
-    return np.ndarray((count,), f"{order}u8", data, first, (1,)).astype(np.uint64)
+def _loads(data: np.ndarray, first: int, count: int, kind: str = "<u8") -> np.ndarray:
+    """The bytes at each of ``count`` neighbouring places, read as one number each."""
+    return np.ndarray((count,), kind, data, first, (1,))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -44,8 +44,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first string, number of strings, anchor's place, anchor's hash) of every stretch in ``data``.
+def _draws(data: np.ndarray, first: int, count: int) -> np.ndarray:
+    """A small number for each place, drawn from the 24 bytes there; its last five bits are free."""
+    four = _loads(data, first, count + 20, "<u4") * np.uint32(0x9E3779B1)
+    four ^= four >> np.uint32(15)
+    eight = four[:-4] * np.uint32(0x85EBCA77) + four[4:]
+    eight ^= eight >> np.uint32(13)
+    sixteen = eight[:-8] * np.uint32(0xC2B2AE3D) + eight[8:]
+    found = (sixteen[:count] ^ sixteen[:count] >> np.uint32(16)) * np.uint32(0x27D4EB2F) + eight[16:16 + count]
+    found *= np.uint32(0x165667B1)
+    return (found ^ found >> np.uint32(15)) & np.uint32(0xFFFFFFE0)
+
+
+def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first string, number of strings, anchor's place) of every stretch in ``data``.
 
     ``data`` holds documents one after the other, which end before the places ``ends``; strings
     never cross them. The leftmost of equal anchors counts."""
@@ -53,28 +65,30 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
     last = len(data) - length + 1
     for begin in range(0, max(0, last), _PIECE):
         n = min(_PIECE, last - begin)
-        m = n + width - 1
-        h = _mixed(_loads(data, begin, m) * _MIX[0] + _mixed(_loads(data, begin + 8, m) * _MIX[1] + _loads(data, begin + 16, m) * _MIX[3]))
-        least, place, span = h, np.zeros(m, np.uint8), 1
+        least, span = _draws(data, begin, n + width - 1), 1
         while span < width:
+            # The free bits count how far behind the place the smallest number so far was drawn.
             step = min(span, width - span)
-            right = least[step:] < least[:-step]
-            place = np.where(right, place[step:] + np.uint8(step), place[:-step])
-            least = np.minimum(least[:-step], least[step:])
+            least = np.minimum(least[:-step], least[step:] + np.uint32(step))
             span += step
-        at = np.arange(begin, begin + n)
-        doc = np.searchsorted(ends, at[[0, -1]], "right")
+        anchor = np.arange(n, dtype=np.int32) + (least & np.uint32(31)).astype(np.int32)
+        new = np.empty(n + 1, bool)
+        new[0] = new[n] = True
+        np.not_equal(anchor[1:], anchor[:-1], out=new[1:n])
+        low, high = np.searchsorted(ends, [begin, begin + n - 1], "right")
         whole = np.ones(n, bool)
-        for end in ends[doc[0]:doc[1] + 1].tolist():
-            whole[max(0, end - length + 1 - begin):max(0, end - begin)] = False
-        anchor = at + place[:n]
-        new = whole.copy()
-        new[1:] &= (anchor[1:] != anchor[:-1]) | ~whole[:-1]
+        for end in ends[low:high + 1].tolist():
+            from_, to = max(0, end - length + 1 - begin), max(0, end - begin)
+            whole[from_:to] = False
+            new[from_:to + 1] = True
         starts = np.flatnonzero(new)
-        stops = np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], True))
-        found.append((at[starts], stops - starts + 1, anchor[starts], least[starts]))
+        count = np.diff(starts)
+        starts = starts[:-1]
+        real = whole[starts]
+        starts, count = starts[real], count[real]
+        found.append((starts + begin, count, anchor[starts].astype(np.int64) + begin))
     if not found:
-        return tuple(np.empty(0, np.int64) for _ in range(3)) + (np.empty(0, np.uint64),)
+        return tuple(np.empty(0, np.int64) for _ in range(3))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -87,19 +101,34 @@ class Portion:
         chunks = [x.as_py() or b"" for x in texts]
         self.sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
         self.ends = np.cumsum(self.sizes)
-        self.data = np.frombuffer(b"".join(chunks) + bytes(8), np.uint8)
-        self.first, self.count, self.anchor, self.hash = stretches(self.data[:-8], self.ends, length)
+        around = length - ANCHOR
+        padded = np.frombuffer(b"".join([bytes(around), *chunks, bytes(around + 8)]), np.uint8)
+        self.data = padded[around:-around - 8]
+        self.near = np.ndarray((max(0, len(padded) - length - around + 1), length + around), np.uint8, padded, 0, (1, 1))
+        self.first, self.count, self.anchor = stretches(self.data, self.ends, length)
         self.doc = self.ids[np.searchsorted(self.ends, self.first, "right")] if len(self.first) else self.first
+        a, b, c = (_loads(padded, around + k, len(self.data) + 1 - ANCHOR if len(self.first) else 0)[self.anchor] for k in (0, 8, 16))
+        self.hash = _mixed(a * _MIX[0] + _mixed(b * _MIX[1] + c * _MIX[3]))
 
     def sides(self, chosen: np.ndarray, length: int) -> np.ndarray:
         """What stands before and after the anchor of the chosen stretches, each a row of fixed width."""
         width = length - ANCHOR
-        first, anchor = self.first[chosen, None], self.anchor[chosen, None]
-        end = first + self.count[chosen, None] - 1 + length
-        left = anchor - width + np.arange(width)
-        right = anchor + ANCHOR + np.arange(width)
-        return np.concatenate([np.where(left >= first, self.data[np.maximum(left, 0)], END),
-                               np.where(right < end, self.data[np.minimum(right, len(self.data) - 1)], END)], 1).astype(np.uint8)
+        out, column = np.empty((len(chosen), 2 * width), np.uint8), np.arange(width, dtype=np.uint8)
+        for begin in range(0, len(chosen), 1 << 14):
+            rows = chosen[begin:begin + (1 << 14)]
+            near, part = self.near[self.anchor[rows]], out[begin:begin + len(rows)]
+            before = (self.anchor[rows] - self.first[rows]).astype(np.uint8)[:, None]
+            after = (self.first[rows] + self.count[rows] - 1 + width - self.anchor[rows]).astype(np.uint8)[:, None]
+            part[:, :width] = np.where(column < width - before, np.uint8(END), near[:, :width])
+            part[:, width:] = np.where(column >= after, np.uint8(END), near[:, length:])
+        return out
+
+    def with_hash(self, wanted: np.ndarray) -> np.ndarray:
+        """The stretches whose anchor's hash is wanted."""
+        table, mask = np.zeros(1 << 22, bool), np.uint64((1 << 22) - 1)
+        table[wanted & mask] = True
+        likely = np.flatnonzero(table[self.hash & mask])
+        return likely[np.isin(self.hash[likely], wanted)]
 
 
 def _names(hashes: np.ndarray, sides: np.ndarray) -> np.ndarray:
@@ -145,7 +174,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Places of ``text``, read in a circle, by their next ``depth`` symbols at least."""
     n = len(text)
     circle = np.concatenate([text, np.resize(text, 8)])
-    key, known = _loads(circle, 0, n, ">"), 8
+    key, known = _loads(circle, 0, n, ">u8").astype(np.uint64), 8
     while True:
         order = np.argsort(key)
         if known >= depth:
@@ -156,79 +185,78 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         known *= 2
 
 
+def transform(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The Burrows-Wheeler transform for suffixes in ``order``: the four symbols before each, as one number."""
+    circle = np.concatenate([np.resize(text[::-1], 4)[::-1], text])
+    return _loads(circle, 0, len(text), ">u4")[order].astype(np.uint64)
+
+
 def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of several Burrows-Wheeler transforms by their first ``depth`` symbols.
 
     Returns, for each merged row, its row among the transforms put one after the other, and the
-    number of its interval of rows with equal first ``depth`` symbols. Round ``h`` sorts the merged
-    rows stably by the symbol before each of them: from an order by ``h - 1`` symbols this makes
-    one by ``h``. Every transform keeps its own order, so no suffix is compared again; only which
-    transform comes next is refined, and where an interval falls apart the common prefix ends.
+    number of its interval of rows with equal first ``depth`` symbols. A round sorts the merged
+    rows stably by the four symbols before each of them: from an order by ``h`` symbols this makes
+    one by ``h + 4``. Every transform keeps its own order, so no suffix is compared again; only
+    which transform comes next is refined, and where an interval falls apart the common prefix ends.
     """
-    symbols = np.concatenate(transforms)
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint16 if len(transforms) > 256 else np.uint8), [len(t) for t in transforms])
-    interval = np.zeros(len(symbols), np.int32)
-    before = np.empty_like(symbols)
-    for _ in range(depth):
-        before[np.argsort(source, kind="stable")] = symbols
-        order = np.argsort(before, kind="stable")
-        symbol, inner = before[order], interval[order]
-        source = source[order]
+    symbols = np.concatenate(transforms) << np.uint64(32)
+    kind = np.uint8 if len(transforms) <= 256 else np.uint16 if len(transforms) <= 65536 else np.int64
+    source = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
+    interval, place = np.zeros(len(symbols), np.int32), np.arange(len(symbols), dtype=np.uint64)
+    for step in [depth % 4] * (depth % 4 > 0) + [4] * (depth // 4):
+        key = np.empty_like(symbols)
+        key[np.argsort(source, kind="stable")] = symbols & np.uint64((1 << 32 + 8 * step) - (1 << 32))
+        key |= place
+        key.sort()
+        order = (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        key >>= np.uint64(32)
+        inner, source = interval[order], source[order]
         interval[0] = 0
-        np.cumsum((symbol[1:] != symbol[:-1]) | (inner[1:] != inner[:-1]), dtype=np.int32, out=interval[1:])
+        np.cumsum((key[1:] != key[:-1]) | (inner[1:] != inner[:-1]), dtype=np.int32, out=interval[1:])
     rows = np.empty(len(symbols), np.int64)
     rows[np.argsort(source, kind="stable")] = np.arange(len(symbols))
     return rows, interval
 
 
-def first_holders(groups: list[tuple[np.ndarray, np.ndarray, np.ndarray]], length: int,
-                  transform_bytes: int = 1 << 17) -> list[np.ndarray]:
+def first_holders(hashes: np.ndarray, sides: np.ndarray, docs: np.ndarray, length: int,
+                  transform_rows: int = 4096) -> np.ndarray:
     """For every string of every stretch the smallest document that holds it.
 
-    A group is one portion's stretches: anchor hashes, sides, smallest documents. The result has a
-    row per stretch and a column per string, counted from the one that ends with its anchor's right
-    side shortest; places without a string hold the largest integer."""
+    A stretch is its anchor's hash, its sides, and its smallest document. The result has a row per
+    stretch and a column for each place where a string may start, from ``length - 24`` bytes before
+    the anchor up to the anchor itself; places without a string hold the largest integer."""
     width = length - ANCHOR
-    known = np.unique(np.concatenate([g[0] for g in groups]))
+    known, number = np.unique(hashes, return_inverse=True)
     digits = max(1, math.ceil(math.log(max(2, len(known)), BASE) + 1e-9))
-    texts, owners, docs, columns = [], [], [], []
-    row = 0
-    for hashes, sides, holders in groups:
-        number, code = np.searchsorted(known, hashes), np.full((len(hashes), digits + 1), MARK, np.uint8)
-        for d in range(digits):
-            code[:, d + 1] = number // BASE ** d % BASE
-        full = np.concatenate([sides[:, :width], code, sides[:, width:], np.full((len(sides), 1), END, np.uint8)], 1)
-        used = full != END
-        used[:, -1] = True
-        # A string starts at most ``width`` before its anchor and must end within the right side.
-        right = (sides[:, width:] != END).sum(1)
-        starts = used[:, :width + 1] & (width - np.arange(width + 1) + right[:, None] >= width)
-        places = np.arange(row, row + len(sides))[:, None] * (width + 1) + np.arange(width + 1)
-        where = np.full(full.shape, -1, np.int64)
-        where[:, :width + 1] = np.where(starts, places, -1)
-        texts.append(full[used])
-        owners.append(where[used])
-        docs.append(holders)
-        row += len(sides)
-    transforms, slots, held = [], [], []
-    for i, text in enumerate(texts):
-        held.append(i)
-        if sum(len(texts[k]) for k in held) >= transform_bytes or i == len(texts) - 1:
-            text, owner = np.concatenate([texts[k] for k in held]), np.concatenate([owners[k] for k in held])
-            order = suffix_order(text, width + digits + 1)
-            transforms.append(text[order - 1])
-            slots.append(owner[order])
-            held = []
-    rows, interval = merge_transforms(transforms, width + digits + 1)
-    slot = np.concatenate(slots)[rows]
+    code = np.full((len(hashes), digits + 1), MARK, np.uint8)
+    for d in range(digits):
+        code[:, d + 1] = number // BASE ** d % BASE
+    full = np.concatenate([sides[:, :width], code, sides[:, width:], np.full((len(sides), 1), END, np.uint8)], 1)
+    used = full != END
+    used[:, -1] = True
+    # A string that starts ``k`` places behind the first possible one has ``k`` bytes after the anchor.
+    column = np.arange(width + 1)
+    starts = used[:, :width + 1] & (column <= (sides[:, width:] != END).sum(1)[:, None])
+    slots = np.full(full.shape, -1, np.int32)
+    slots[:, :width + 1] = np.where(starts, np.arange(len(sides))[:, None] * (width + 1) + column, -1)
+    depth = width + digits + 1
+    transforms, owners = [], []
+    for begin in range(0, len(sides), transform_rows):
+        part = slice(begin, begin + transform_rows)
+        text = full[part][used[part]]
+        order = suffix_order(text, depth)
+        transforms.append(transform(text, order))
+        owners.append(slots[part][used[part]][order])
+    rows, interval = merge_transforms(transforms, depth)
+    slot = np.concatenate(owners)[rows]
     real = slot >= 0
     slot, interval = slot[real], interval[real]
-    holder = np.concatenate(docs)[slot // (width + 1)]
     edges = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
-    out = np.full(row * (width + 1), np.iinfo(np.int64).max)
-    if len(slot):
-        out[slot] = np.repeat(np.minimum.reduceat(holder, edges), np.diff(np.append(edges, len(slot))))
-    return np.split(out.reshape(row, width + 1), np.cumsum([len(g[0]) for g in groups])[:-1])
+    least = np.minimum.reduceat(docs[slot // (width + 1)], edges)
+    out = np.full(len(sides) * (width + 1), np.iinfo(np.int64).max)
+    out[slot] = np.repeat(least, np.diff(np.append(edges, len(slot))))
+    return out.reshape(-1, width + 1)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -282,7 +310,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             return _table([], "range", "portion")
         portion, own = docs["portion"][0].as_py(), Portion(docs, length)
         common = np.concatenate([_unpacked(d, n, np.uint64)[0] for n, d in zip(hits["items"].to_pylist(), hits["data"].to_pylist())])
-        chosen = np.flatnonzero(np.isin(own.hash, common))
+        chosen = own.with_hash(common)
         sides = own.sides(chosen, length)
         hashes, ids = own.hash[chosen], own.doc[chosen]
         names = _names(hashes, sides)
@@ -294,23 +322,29 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                       "range", "portion")
 
     def judged(rows: pa.Table) -> pa.Table:
-        """Merge a range's transforms; to each portion, its strings that some earlier document holds."""
-        r, groups = rows["range"][0].as_py(), []
-        for n, d in zip(rows["items"].to_pylist(), rows["data"].to_pylist()):
-            hashes, low, high, sides = _unpacked(d, n, np.uint64, np.int64, np.int64, f"V{2 * width}")
-            groups.append((hashes, sides.view(np.uint8).reshape(n, 2 * width), low, high))
-        out = []
-        for portion, (hashes, sides, _, high), holders in zip(
-                rows["portion"].to_pylist(), groups, first_holders([g[:3] for g in groups], length)):
-            stretch, place = np.nonzero(holders < high[:, None])
-            if len(stretch):
-                held = holders[stretch, place]
-                new = np.append(True, (stretch[1:] != stretch[:-1]) | (place[1:] != place[:-1] + 1) | (held[1:] != held[:-1]))
-                starts = np.flatnonzero(new)
-                runs = np.diff(np.append(starts, len(stretch))).astype(np.uint8)
-                name = _names(hashes, sides)[stretch[starts]]
-                out.append((portion, r, len(starts), _packed(name, held[starts], place[starts].astype(np.uint8), runs)))
-        return _table(out, "portion", "range")
+        """Merge a range's transforms; to each portion, its strings that some earlier document holds.
+
+        Equal stretches of several portions enter once. The range is merged in parts of some
+        thousand stretches, again by their anchors."""
+        r, portion = rows["range"][0].as_py(), np.repeat(rows["portion"].to_numpy(), rows["items"].to_numpy())
+        hashes, low, high, sides = (np.concatenate(x) for x in zip(*[
+            _unpacked(d, n, np.uint64, np.int64, np.int64, f"V{2 * width}") for n, d in zip(rows["items"].to_pylist(), rows["data"].to_pylist())]))
+        sides = sides.view(np.uint8).reshape(-1, 2 * width)
+        names, out = _names(hashes, sides), []
+        parts = max(1, len(names) >> 15)
+        for _, part in _dealt(_ranges(_mixed(hashes * _MIX[1]), parts)):
+            _, first, same = np.unique(names[part], return_index=True, return_inverse=True)
+            least = np.full(len(first), np.iinfo(np.int64).max)
+            np.minimum.at(least, same, low[part])
+            holders = first_holders(hashes[part[first]], sides[part[first]], least, length)[same]
+            stretch, place = np.nonzero(holders < high[part, None])
+            held, stretch = holders[stretch, place], part[stretch]
+            new = (stretch[1:] != stretch[:-1]) | (place[1:] != place[:-1] + 1) | (held[1:] != held[:-1])
+            starts = np.flatnonzero(np.append(True, new)[:len(stretch)])
+            runs = np.diff(np.append(starts, len(stretch))).astype(np.uint8)
+            out.append((portion[stretch[starts]], names[stretch[starts]], held[starts], place[starts].astype(np.uint8), runs))
+        to, *found = (np.concatenate(x) for x in zip(*out))
+        return _table([(p, r, len(k), _packed(*(x[k] for x in found))) for p, k in _dealt(to)], "portion", "range")
 
     def cleaned(docs: pa.Table, hits: pa.Table) -> pa.Table:
         """The portion's documents without the strings that an earlier document holds."""

@@ -40,7 +40,7 @@ def test_merged_transforms_are_sorted():
     texts = [rng.integers(1, 4, n).astype(np.uint8) for n in (200, 35, 90)]
     depth = 9
     orders = [repeats.suffix_order(t, depth) for t in texts]
-    rows, interval = repeats.merge_transforms([t[o - 1] for t, o in zip(texts, orders)], depth)
+    rows, interval = repeats.merge_transforms([repeats.transform(t, o) for t, o in zip(texts, orders)], depth)
     prefixes = [bytes(np.resize(np.roll(t, -i), depth)) for t, o in zip(texts, orders) for i in o]
     merged = [prefixes[r] for r in rows]
     assert merged == sorted(prefixes)

@@ -19,6 +19,8 @@ _LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as white space, A-Z as a-z.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _CHUNK = 1 << 20
+#: A text's score counts so many subwords that speak for no language, so that short texts are less certain.
+SILENT = 16
 
 
 def subwords(text: str) -> Iterator[np.ndarray]:
@@ -35,7 +37,7 @@ def subwords(text: str) -> Iterator[np.ndarray]:
 @dataclass
 class LanguageModel:
     """``logits``: each bucket's embedding times the softmax weights. A text's score is the mean
-    over its subwords. ``scale`` calibrates the probabilities; ``least`` is the smallest
+    over its subwords and some silent ones. ``scale`` calibrates the probabilities; ``least`` is the smallest
     probability that is accepted."""
 
     languages: list[str]
@@ -49,7 +51,7 @@ class LanguageModel:
         for found in subwords(text):
             total += self.logits.take(found, axis=0).sum(0)
             seen += len(found)
-        return total / max(1, seen) + self.bias
+        return total / (seen + SILENT) + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, probability, whether it is accepted)."""

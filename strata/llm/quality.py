@@ -89,7 +89,7 @@ _ENDS = tuple(b".!?:;\"')|" [i:i + 1] for i in range(9))
 RULES = (
     Rule("symbols", lambda t: t.symbols > 0.3 * len(t.words)),
     Rule("word length", lambda t: not 2 <= _share(t.word_chars, len(t.words)) <= 20),
-    Rule("repeated lines", lambda t: t.repeated_lines > 0.3 * len(t.lines)),
+    Rule("repeated lines", lambda t: t.repeated_lines > 0.5 * len(t.lines)),
     Rule("links", lambda t: len(_URL.findall(t.data)) > 0.2 * len(t.words)),
     Rule("words with letters", lambda t: sum(map(bytes.isdigit, t.words)) > 0.5 * len(t.words)),
     Rule("cut lines", lambda t: _share(sum(x.rstrip().endswith((b"...", "…".encode())) for x in t.lines), len(t.lines)) > 0.3),

@@ -77,9 +77,9 @@ def shard_draws(slots: list[int], shard_blocks: int, seed: int = 5) -> Iterator[
 def _stream_places(docs: DataFrame, rows: int) -> DataFrame:
     """``docs`` with ``first``: the words before each document in its source's stream, null without words.
 
-    A source's documents are dealt by hash into portions of some thousand; a running sum over the
+    A source's documents are dealt by hash into portions of a thousand at most or so; a running sum over the
     portions and one inside each portion give the place, so no task sorts a whole source."""
-    portions = max(1, math.ceil(rows / 4096))
+    portions = max(1, math.ceil(rows / 1024))
     dealt = docs.withColumn("portion", F.pmod(F.xxhash64("doc_id", "size"), F.lit(portions)))
     before = Window.partitionBy("source_no").orderBy("portion").rowsBetween(Window.unboundedPreceding, -1)
     totals = dealt.groupBy("source_no", "portion").agg(F.sum("size").alias("words")).withColumn(
@@ -95,7 +95,7 @@ def _slots(spark: SparkSession, sources: list[dict]) -> DataFrame:
     slots = [s["slots"] for s in sources]
     draws = shard_draws(slots, max(SHARD_BLOCKS, math.ceil(sum(slots) / MOST_SHARDS)))
     shards = [(k, [c for pair in draw for c in pair]) for k, draw in enumerate(draws)]
-    frame = spark.createDataFrame(shards, "shard long, draw array<long>").repartition(max(1, min(len(shards), 2048)), "shard")
+    frame = spark.createDataFrame(shards, "shard long, draw array<long>").repartition(max(1, len(shards) // 16))
 
     def chosen(no: int, slot: np.ndarray) -> pa.RecordBatch:
         source = sources[no]
@@ -133,8 +133,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), growth: float =
     are documents of their own. Only one row per source reaches the driver. Runs agree whenever the same rows are mixed.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                       F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"))
+    docs = checkpointed(docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size")))
     found = docs.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")).collect()
     found = sorted(found, key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     sizes = [r["words"] for r in found]
@@ -157,7 +158,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), growth: float =
         F.explode(F.sequence(F.floor(F.col("first") / BLOCK_WORDS), F.floor((F.col("first") + F.col("size") - 1) / BLOCK_WORDS))).alias("block"))
     begins = F.greatest(F.col("first"), F.col("block") * BLOCK_WORDS)
     ends = F.least(F.col("first") + F.col("size"), F.col("block") * BLOCK_WORDS + F.col("words"))
-    taken = pieces.join(_slots(spark, sources), ["source_no", "block"]).select(
+    # Spark can't tell how many slots the few draws become, and would send all of them to every executor.
+    taken = pieces.join(_slots(spark, sources).hint("merge"), ["source_no", "block"]).select(
         "source_no", "first", F.struct("epoch", (begins - F.col("first")).alias("start"), (ends - begins).alias("length")).alias("run")).where(
         "run.length > 0")
     sums = taken.groupBy("source_no", "first").agg(

@@ -23,21 +23,32 @@ class WordTokenizer:
 
     For such a tokenizer a text's ids are those of its words, one after the other."""
 
-    most_words = 1_200_000
+    #: Beyond so many known words the rarest are forgotten, half of them at least.
+    most_words = 700_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
+        self.number: dict[bytes, int] = {}
+        self.ids, self.used = np.empty(1 << 20, np.uint32), 0
+        self.first, self.count, self.seen = (np.zeros(1 << 18, np.int32) for _ in range(3))
 
     @classmethod
     def shared(cls, path: str) -> "WordTokenizer":
         """The Python worker's one instance, whose known words serve all tasks that it runs."""
         return _OPEN.setdefault(path, cls(path)) if path not in _OPEN else _OPEN[path]
 
-    def clear(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.ids, self.used = np.empty(1 << 20, np.uint32), 0
-        self.first, self.count = np.empty(1 << 18, np.int64), np.empty(1 << 18, np.int64)
+    def _forget(self) -> None:
+        """Keep the words seen most often."""
+        seen = self.seen[:len(self.number)]
+        least = 2
+        while (seen >= least).sum() > self.most_words // 2:
+            least *= 2
+        kept = np.flatnonzero(seen >= least)
+        words, ids = list(self.number), [self.ids[self.first[n]:self.first[n] + self.count[n]] for n in kept.tolist()]
+        self.number, self.used, self.seen = {}, 0, np.zeros_like(self.seen)
+        if len(kept):
+            self.ids = np.concatenate([*ids, np.empty(1 << 18, np.uint32)])
+            self._add([words[n] for n in kept.tolist()], ids)
 
     def _add(self, words: list[bytes], found: list[np.ndarray]) -> None:
         if not words:
@@ -47,7 +58,8 @@ class WordTokenizer:
         while self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         while n + len(words) > len(self.first):
-            self.first, self.count = (np.concatenate([x, np.empty_like(x)]) for x in (self.first, self.count))
+            self.first, self.count, self.seen = (
+                np.concatenate([x, np.zeros_like(x)]) for x in (self.first, self.count, self.seen))
         self.ids[self.used:self.used + total] = np.concatenate(found)
         self.first[n:n + len(words)] = self.used + np.cumsum(counts) - counts
         self.count[n:n + len(words)] = counts
@@ -70,7 +82,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.number) > self.most_words:
-            self.clear()
+            self._forget()
         split = []
         for text in texts:
             data = text.encode()
@@ -82,6 +94,7 @@ class WordTokenizer:
         out = []
         for words in split:
             index = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+            np.add.at(self.seen, index, 1)
             count = self.count[index]
             ends = np.cumsum(count)
             total = int(ends[-1]) if len(ends) else 0

@@ -349,7 +349,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def cleaned(docs: pa.Table, hits: pa.Table) -> pa.Table:
         """The portion's documents without the strings that an earlier document holds."""
         own = Portion(docs, length)
-        gone = np.zeros(len(own.data) + 1, np.int64)
+        gone = np.zeros(len(own.data) + 1, np.int32)
         if len(hits):
             name, held, place, run = (np.concatenate(x) for x in zip(*[
                 _unpacked(d, n, np.uint64, np.int64, np.uint8, np.uint8) for n, d in zip(hits["items"].to_pylist(), hits["data"].to_pylist())]))
@@ -367,7 +367,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 start = own.anchor[stretch] - width + place[hit]
                 np.add.at(gone, start, 1)
                 np.add.at(gone, start + run[hit] - 1 + length, -1)
-        removed = np.cumsum(gone)[:len(own.data)] > 0
+        removed = np.cumsum(gone, out=gone)[:len(own.data)] > 0
         spans, kept = [], []
         for size, end in zip(own.sizes.tolist(), own.ends.tolist()):
             text, mask = own.data[end - size:end], removed[end - size:end]

@@ -31,6 +31,15 @@ def test_every_token_lies_in_one_place(spark):
         assert total <= 256 and total & (total - 1) == 0
 
 
+def test_forgotten_words_are_learned_again(monkeypatch):
+    monkeypatch.setattr(packing.WordTokenizer, "most_words", 40)
+    words, whole = packing.WordTokenizer(FILE), Tokenizer.from_file(FILE)
+    texts = [r[1] or "" for r in documents()] * 2
+    for k in range(0, len(texts), 5):
+        part = texts[k:k + 5]
+        assert [x.tolist() for x in words.encode(part)] == [whole.encode(x, add_special_tokens=False).ids for x in part]
+
+
 def test_balanced_windows():
     sizes = [int(x) for x in np.random.default_rng(1).integers(1, 200, 120)]
     windows = packing.balance(sizes, 7)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.expectations import (
-    REFERENTIAL_CHECK, SINGLE_CUSTOMER_CHECK, UNIQUE_KEY_CHECK, Rule, rule_counts, select_rules)
+    CUSTOMER_SILVER, FAIL, INVOICES_SILVER, REFERENTIAL_CHECK, SINGLE_CUSTOMER_CHECK, UNIQUE_KEY_CHECK, Rule,
+    rule_counts, select_rules)
 
 INVOICE_KEY = ["invoice_no", "stock_code"]
 
@@ -107,11 +108,12 @@ def check_outputs(invoices: DataFrame, customers: DataFrame) -> dict[str, DataFr
 
 
 def integrity_checks(invoices: DataFrame, customers: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per fail rule of the three checks: ``dataset, rule_name, passed_records,
-    failed_records, violated``, counted over the check's output rows."""
+    """Per fail rule: ``dataset, rule_name, passed_records, failed_records, violated``, counted
+    over the rows of the check or clean table that the rule names."""
     parts = []
-    for dataset, output in check_outputs(invoices, customers).items():
-        selected = select_rules(rules, dataset)
+    outputs = {**check_outputs(invoices, customers), INVOICES_SILVER: invoices, CUSTOMER_SILVER: customers}
+    for dataset, output in outputs.items():
+        selected = select_rules(rules, dataset, (FAIL,))
         if selected:
             parts.append(rule_counts(output, selected))
     if not parts:

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 DROP, WARN, FAIL = "drop", "warn", "fail"
 ACTIONS = (DROP, WARN, FAIL)
-# Rule catalogues are configuration; refuse one so large it is clearly data.
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,11 +60,9 @@ class ExpectationFailure(Exception):
 
 def load_rules(rules_df: DataFrame) -> list[Rule]:
     """Read a rule catalogue table (``dataset, rule_name, predicate, action``) ordered by
-    ``rule_id`` when present. The catalogue is configuration, bounded by ``MAX_RULES``."""
+    ``rule_id`` when present."""
     ordered = rules_df.orderBy("rule_id") if "rule_id" in rules_df.columns else rules_df
-    rows = ordered.select("dataset", "rule_name", "predicate", "action").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule catalogue holds more than {MAX_RULES} rules")
+    rows = ordered.select("dataset", "rule_name", "predicate", "action").collect()
     rules = [Rule(r["dataset"], r["rule_name"], r["predicate"], r["action"]) for r in rows]
     unknown = {r.action for r in rules} - set(ACTIONS)
     if unknown:

@@ -49,9 +49,10 @@ def latest_run(log: DataFrame, by_pipeline: bool = False) -> DataFrame:
 
 
 def _of_latest_run(log: DataFrame) -> DataFrame:
-    # The latest run is a single row (a global aggregate), so broadcasting it is bounded.
-    latest = F.broadcast(latest_run(log).select("update_id"))
-    return log.join(latest, log["origin.update_id"] == latest["update_id"], "left_semi")
+    # The run's id is looked up first and compared as a value, so the scan drops the events of
+    # all other runs before any of their JSON is parsed.
+    newest = latest_run(log).first()
+    return log.filter(F.col("origin.update_id") == F.lit(newest and newest["update_id"]))
 
 
 def latest_update_filter(log: DataFrame) -> DataFrame:
@@ -240,7 +241,8 @@ def flow_events(counts: DataFrame, output_rows: DataFrame, update_id: str, at: d
     """Event-log rows recording a run's rule counters, one ``flow_progress`` event per dataset.
 
     ``counts`` has ``dataset, rule_name, passed_records, failed_records``; ``output_rows`` has
-    ``dataset, num_output_rows`` (rows each dataset kept). The details document has the
+    ``dataset, num_output_rows`` (rows each dataset kept) and may have ``progress``, a text that
+    says how far the run came. The details document has the
     runtime's shape: status, ``metrics.num_output_rows`` and ``data_quality.expectations``.
     """
     entries = counts.select(
@@ -251,10 +253,12 @@ def flow_events(counts: DataFrame, output_rows: DataFrame, update_id: str, at: d
     # One list per dataset, holding one entry per rule of that dataset.
     per_dataset = (entries.groupBy("dataset").agg(F.collect_list("e").alias("expectations"))
                    .join(output_rows, "dataset", "left"))
+    progress = [F.col("progress")] if "progress" in output_rows.columns else []
     details = F.to_json(F.struct(F.struct(
         F.lit("COMPLETED").alias("status"),
-        F.struct(F.col("num_output_rows").cast("bigint").alias("num_output_rows")).alias("metrics"),
-        F.struct(F.expr("aggregate(expectations, 0L, (acc, e) -> acc + e.failed_records)")
+        F.struct(F.col("num_output_rows").cast("bigint").alias("num_output_rows"), *progress).alias("metrics"),
+        # Every rule counts all input rows, so any of them tells how many came in.
+        F.struct(F.expr("expectations[0].passed_records + expectations[0].failed_records - num_output_rows")
                  .alias("dropped_records"),
                  F.col("expectations").alias("expectations")).alias("data_quality"),
     ).alias("flow_progress")))

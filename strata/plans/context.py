@@ -14,17 +14,19 @@ from strata.sources import catalog
 
 
 def job_state_root(spark: SparkSession) -> str:
-    """Shared folder for job state: ``spark.checkpoint.dir`` when the session names one;
-    otherwise a folder inside the session's warehouse, which is then also set as the
-    session's checkpoint folder."""
+    """Shared folder for job state: ``spark.checkpoint.dir``, or the session's checkpoint folder.
+
+    On a single machine a folder inside the warehouse serves where neither is set, and becomes
+    the session's checkpoint folder. A cluster must name one that all its machines share."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = sc._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_strata_state"
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_strata_state"
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -8,19 +8,17 @@ their rule counters are appended to the run's event log.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import audits, checks, columns, conform, expectations, quarantine, sales
 from strata.operators.expectations import (
-    CUSTOMER_SILVER, DEFAULT_RULES, DROP, FAIL, INVOICES_SILVER, WARN, Rule, select_rules)
+    CUSTOMER_SILVER, DROP, FAIL, INVOICES_SILVER, WARN, Rule, select_rules)
 from strata.plans.context import JobRun, output_rows
 from strata.sources import catalog
 from strata.sources.tables import (
-    CUSTOMERS_BRONZE, EXPECTATION_RULES, INVOICES_BRONZE, read_table, table_path)
+    CUSTOMERS_BRONZE, EXPECTATION_RULES, INVOICES_BRONZE, read_table)
 
 # Tier properties and comments of the published tables.
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -38,10 +36,8 @@ COUNTS_SCHEMA = T.StructType([
 # ---------------------------------------------------------------- inputs
 
 def rules_of(spark: SparkSession, folder: str) -> list[Rule]:
-    """The rule catalogue stored beside the input tables, or the job's own rules."""
-    path = table_path(folder, EXPECTATION_RULES)
-    if path.startswith("/") and not os.path.exists(path):
-        return list(DEFAULT_RULES)
+    """The rule catalogue stored beside the input tables. A job without one passes
+    :data:`~strata.operators.expectations.DEFAULT_RULES` itself."""
     return expectations.load_rules(read_table(spark, folder, EXPECTATION_RULES))
 
 
@@ -251,22 +247,19 @@ INTEGRITY_SCHEMA = T.StructType([
 
 def run_integrity_checks(run: JobRun, invoices: DataFrame, customers: DataFrame,
                          rules: list[Rule]) -> list[dict]:
-    """Evaluate the three checks' fail rules, log the counters, then decide: check outputs
-    are published only when no rule is violated. Returns the counter rows (one per rule)."""
+    """Evaluate the fail rules of the three checks and of the clean tables, and log the
+    counters. Returns the counter rows (one per rule); the caller publishes nothing when one
+    is violated. The checks' own rows are intermediate and are not stored."""
     fail_rules = select_rules(rules, None, (FAIL,))
-    outputs = checks.check_outputs(invoices, customers)
     rows = [r.asDict() for r in checks.integrity_checks(invoices, customers, fail_rules).collect()]
     counts = run.spark.createDataFrame(
         [dict(dataset=r["dataset"], rule_name=r["rule_name"], action=FAIL,
               passed_records=r["passed_records"], failed_records=r["failed_records"]) for r in rows],
         COUNTS_SCHEMA)
     sizes = run.spark.createDataFrame(
-        [(r["dataset"], r["passed_records"] + r["failed_records"]) for r in rows],
+        sorted({(r["dataset"], r["passed_records"] + r["failed_records"]) for r in rows}),
         "dataset string, num_output_rows bigint")
     run.log_counters(counts, sizes)
-    if not any(r["violated"] for r in rows):
-        for dataset, output in outputs.items():
-            run.publish(output, dataset, "check")
     return rows
 
 

@@ -1,10 +1,7 @@
-"""Session helpers: the settings the jobs assume, and where they keep state."""
+"""The session settings that the jobs assume."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job in this package is written for. AQE re-plans joins and coalesces
@@ -33,32 +30,3 @@ def build_session(app_name: str = "strata", master: str | None = None,
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def state_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
-
-    Streaming checkpoints, job tables and the event log of a run live below it, so that
-    they survive the loss of any executor. Raises when the session names no such folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
-    return root.rstrip("/")
-
-
-def new_run_dir(spark: SparkSession, prefix: str) -> str:
-    """A fresh folder below the state root for one job run's tables and checkpoints."""
-    return f"{state_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with the os module."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -1,9 +1,7 @@
-"""Starting availableNow queries, and stopping one part-way (as a crash would)."""
+"""Running availableNow queries, and writing their batches so that replays change nothing."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,17 +14,6 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def stop_after(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> int:
-    """Let ``query`` commit ``batches`` micro-batches, then stop it wherever it is, as a crash
-    would. Returns the number of batches that had completed."""
-    deadline = time.time() + timeout_s
-    while query.isActive and len(query.recentProgress) < batches and time.time() < deadline:
-        time.sleep(0.05)
-    done = len(query.recentProgress)
-    query.stop()
-    return done
-
-
 def batch_writes(df: DataFrame, path: str, batch_id: int, partition: str = "batch_id") -> None:
     """Write one micro-batch's rows under ``path/<partition>=<batch_id>``, replacing what a
     previous attempt of the same batch wrote there (idempotent replays)."""

@@ -1,6 +1,6 @@
-"""The retail job on a small hand-built scenario: five customers and ten invoice lines, with
-the rule outcomes, sales, audits and integrity checks traced by hand. The rows are made up for
-the test."""
+"""The retail job on a small scenario: seven customer rows and nine invoice lines, made up for
+the test so that each rule and check has a row that breaks it. Expected values are worked out by
+hand from the rules."""
 
 import datetime as dt
 
@@ -19,25 +19,25 @@ UK = "United Kingdom"
 
 @pytest.fixture(scope="module")
 def customers(spark):
-    rows = [("invalid_id", "Big Name"), (None, "Nice Name"), ("1", "A"), ("2", "Mr Smooth"), ("4", "Mr Hammond")]
+    rows = [("7", "Oak & Sons"), ("x-9", "Lena Ort"), (None, "Imre"), ("11", "Q"), ("12", " "), ("13", "Tarn Ltd"),
+            ("7", "Oak and Sons")]
     return spark.createDataFrame([(a, b, LOAD) for a, b in rows], CUSTOMER_DDL)
 
 
 @pytest.fixture(scope="module")
 def invoices(spark):
     rows = [
-        ("536392", "21891", -2, "07-01-2022 10.54", 1.06, 17850),
-        (None, "21889", 6, "07-01-2022 10.54", 1.06, 17850),
-        ("536392", "22827", 4, "07-01-2022 10.54", 4.95, None),
-        ("536394", "85152", 6, "07-01-2022 10.54", 2.75, 17850),
-        ("536394", "85123A", 6, "07-01-2022 10.54", 1.06, 17850),
-        ("536394", "22652", 6, "07-01-2022 10.54", 1.06, 19860),
-        ("536627", "22699", 12, "02-01-2022 10.53", 2.95, 15658),
-        ("536627", "21755", 4, "02-01-2022 10.53", 5.95, 15658),
-        ("536628", "85123A", 6, "07-01-2022 10.54", 2.55, 17850),
-        ("536628", "71053", 6, "07-01-2022 10.54", 3.39, 17850),
+        ("900001", "K1", 3, "5-3-2022 9.15", 2.5, 7),
+        ("900001", "K2", 1, "5-3-2022 9.15", 10.0, 7),
+        ("900001", "K2", 2, "5-3-2022 9.15", 10.0, 7),         # repeats a key
+        ("900002", "K1", 4, "06-03-2022 14.00", 2.5, 13),
+        ("900002", "K3", 1, "06-03-2022 14.00", 0.99, 99),     # second customer, and an unknown one
+        ("900003", "K4", -5, "6-3-2022 8.00", 1.0, 7),         # dropped: negative quantity
+        (None, "K1", 2, "6-3-2022 8.00", 2.5, 7),              # dropped: no invoice number
+        ("900004", "K5", 0, "7-3-2022 8.00", 3.0, None),       # dropped: no customer
+        ("900005", "K6", 0, "7-3-2022 8.00", 3.0, 13),
     ]
-    return spark.createDataFrame([(a, b, "ITEM", q, d, p, c, UK, LOAD) for a, b, q, d, p, c in rows], INVOICE_DDL)
+    return spark.createDataFrame([(a, b, "thing", q, d, p, c, UK, LOAD) for a, b, q, d, p, c in rows], INVOICE_DDL)
 
 
 def _silver(customers, invoices):
@@ -53,45 +53,45 @@ def _counts(df):
 
 def test_clean_tables_and_rule_counters(customers, invoices):
     cust, inv = _silver(customers, invoices)
-    assert sorted(r["customer_id"] for r in cust.collect()) == [2, 4]
-    assert inv.count() == 7
+    assert sorted(r["customer_id"] for r in cust.collect()) == [7, 7, 13]
+    assert inv.count() == 6
     c = _counts(expectations.rule_counts(conform.conform_customers(customers), select_rules(DEFAULT_RULES, CUSTOMER_SILVER)))
-    assert c == {(CUSTOMER_SILVER, "customer_id_not_null"): (3, 2),
-                 (CUSTOMER_SILVER, "customer_name_more_than_one_char"): (4, 1)}
+    assert c == {(CUSTOMER_SILVER, "customer_id_not_null"): (5, 2),
+                 (CUSTOMER_SILVER, "customer_name_more_than_one_char"): (5, 2)}
     i = _counts(expectations.rule_counts(conform.conform_invoices(invoices), select_rules(DEFAULT_RULES, INVOICES_SILVER)))
-    assert set(i.values()) == {(9, 1)} and len(i) == 3
+    assert set(i.values()) == {(8, 1)} and len(i) == 3
 
 
 def test_daily_sales_amounts(customers, invoices):
     _, inv = _silver(customers, invoices)
     got = {r["invoice_date"]: r["total_sales"] for r in sales.daily_sales(inv, 2022, UK).collect()}
-    assert got == {dt.date(2022, 1, 2): 59.20, dt.date(2022, 1, 7): 64.86}
+    assert got == {dt.date(2022, 3, 5): 37.5, dt.date(2022, 3, 6): 10.99, dt.date(2022, 3, 7): 0.0}
 
 
 def test_audits(customers, invoices):
     cust, inv = _silver(customers, invoices)
-    assert tuple(audits.audit_customers(cust).first()) == (0, 0)
-    assert tuple(audits.audit_invoices(inv).first()) == (0, 0, 0, 0)
-    assert audits.audit_row_count(sales.daily_sales(inv)).first()[0] == 2
+    assert tuple(audits.audit_customers(cust).first()) == (0, 1)
+    assert tuple(audits.audit_invoices(inv).first()) == (0, 0, 0, 1)
+    assert audits.audit_row_count(sales.daily_sales(inv)).first()[0] == 3
     result = {(r["rule_name"]): r["passed"] for r in audits.evaluate_constraints(
         {"TEST_customer_silver": audits.audit_customers(cust), "TEST_invoice_silver": audits.audit_invoices(inv),
          "TEST_uk_aggregation": audits.audit_row_count(sales.daily_sales(inv))},
-        audits.integration_constraints(2)).collect()}
-    assert result.pop("length_greater_than_1") is False
+        audits.integration_constraints(3)).collect()}
+    assert result.pop("quantity_greater_than_zero") is False
     assert all(result.values())
 
 
 def test_integrity_checks(customers, invoices):
     cust, inv = _silver(customers, invoices)
-    assert checks.referential_check(inv, cust).first()["counter"] == 7
+    assert checks.referential_check(inv, cust).first()["counter"] == 1
     keys = checks.unique_key_check(inv).collect()
-    assert len(keys) == 7 and all(r["counter"] == 1 for r in keys)
+    assert sorted(r["counter"] for r in keys) == [1, 1, 1, 1, 2]
     fd = {r["invoice_no"]: r["counter"] for r in checks.functional_dependency_check(inv).collect()}
-    assert fd == {"536394": 2, "536627": 1, "536628": 1}
+    assert fd == {"900001": 1, "900002": 2, "900005": 1}
     multi = checks.invoices_with_multiple_customers(inv).collect()
-    assert [(r["invoice_no"], r["customer_ids"]) for r in multi] == [("536394", [17850, 19860])]
+    assert [(r["invoice_no"], r["customer_ids"]) for r in multi] == [("900002", [13, 99])]
     result = {r["dataset"]: r["violated"] for r in checks.integrity_checks(inv, cust, list(DEFAULT_RULES)).collect()}
-    assert result == {"expect_customer_id_both_tables": True, "invoice_no_stock_code_pk": False,
+    assert result == {"expect_customer_id_both_tables": True, "invoice_no_stock_code_pk": True,
                       "one_customer_id_per_invoice_no": True}
     no_fail_rules = [r for r in DEFAULT_RULES if r.action != "fail"]
     assert checks.integrity_checks(inv, cust, no_fail_rules).count() == 0
@@ -129,8 +129,8 @@ def test_expect_or_fail_raises_with_counters(spark):
 def test_expect_or_warn_keeps_rows_and_counts(spark, invoices):
     rules = [Rule(INVOICES_SILVER, "price_above_two", "unit_price > 2", "warn")]
     observed, observation = expectations.expect_or_warn(conform.conform_invoices(invoices), rules)
-    assert observed.count() == 10
-    assert expectations.observed_counts(observation, rules)[0]["failed_records"] == 4
+    assert observed.count() == 9
+    assert expectations.observed_counts(observation, rules)[0]["failed_records"] == 2
 
 
 def test_sales_edge_cases(spark):
@@ -147,10 +147,11 @@ def test_sales_edge_cases(spark):
     assert len(everything) == 4 and sum(r["lines"] for r in everything) == 5
 
 
-def test_columns_except(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4)], "col1 int, col2 int, col3 int, col4 int")
-    assert columns.columns_except(df, ["col2", "col4"], as_col_string=True) == ["col1", "col3"]
-    assert [str(c) for c in columns.columns_except(df, ["col2", "col4"])] == [str(F.col("col1")), str(F.col("col3"))]
-    for excluded in (None, ["nope"], ["COL2"]):
-        assert columns.columns_except(df, excluded, as_col_string=True) == ["col1", "col2", "col3", "col4"]
-    assert columns.select_except(df, ["col1"]).columns == ["col2", "col3", "col4"]
+def test_columns_except(spark, customers):
+    names = ["CustomerID", "CustomerName", "load_time"]
+    assert columns.columns_except(customers, ["CustomerName"], as_col_string=True) == ["CustomerID", "load_time"]
+    for unknown in ([], None, ["customername", "other"]):
+        assert columns.columns_except(customers, unknown, as_col_string=True) == names
+    assert columns.columns_except(customers, names) == []
+    kept = columns.select_except(customers, ["load_time", "CustomerID"])
+    assert kept.columns == ["CustomerName"] and kept.count() == 7

@@ -3,13 +3,14 @@ saved progress, late rows revise results, and a run with nothing new changes not
 
 import datetime as dt
 import os
+import time
 
 from strata.operators import checks as batch_checks
 from strata.operators import conform, expectations, sales
 from strata.operators.expectations import CUSTOMER_SILVER, DEFAULT_RULES, DROP, INVOICES_SILVER, select_rules
 from strata.sources.landing import bronze_schema
 from strata.streaming import checks, gold, ingest, log_report, silver
-from strata.streaming.runner import run_available, stop_after
+from strata.streaming.runner import run_available
 
 INVOICE_DDL = ("InvoiceNo string, StockCode string, Description string, Quantity bigint, InvoiceDate string, "
                "UnitPrice double, CustomerID bigint, Country string, load_time timestamp")
@@ -18,6 +19,13 @@ T0 = dt.datetime(2022, 3, 1)
 UK = "United Kingdom"
 
 
+def stop_after(query, batches: int) -> None:
+    """Let a query commit some micro-batches, then stop it wherever it is, as a crash would."""
+    while query.isActive and len(query.recentProgress) < batches:
+        time.sleep(0.05)
+    query.stop()
+
+
 def _inv(no, code, qty, date, price, cust, country=UK):
     return (no, code, "ITEM", qty, date, price, cust, country, T0)
 
@@ -201,3 +209,19 @@ def test_quarantine_read_before_any_batch(spark, scratch):
     schema = spark.createDataFrame([], INVOICE_DDL + ", source_file string").schema
     empty = quarantine.read_quarantine(spark, schema, INVOICES_SILVER, DEFAULT_RULES, f"{scratch}/none")
     assert empty.count() == 0 and "rule_name" in empty.columns
+
+
+def test_ingest_takes_late_and_oddly_named_files(spark, scratch):
+    landing, table, ck = f"{scratch}/land ing+x", f"{scratch}/bronze", f"{scratch}/ck"
+    header = "CustomerID,CustomerName\n"
+    _write_csv(f"{landing}/customers/d1/new.csv", header + '"1","a"\n')
+    ingest.ingest(spark, landing, "customers", table, ck)
+    late = f"{landing}/customers/d 0/n+ l%20.CSV"
+    _write_csv(late, header + '"2","two\nlines, ""quoted"""\n"3","c"\n')
+    ten_days_ago = time.time() - 10 * 86400
+    os.utime(late, (ten_days_ago, ten_days_ago))
+    for _ in range(2):
+        ingest.ingest(spark, landing, "customers", table, ck)
+    rows = sorted(tuple(r) for r in spark.read.parquet(table).select("CustomerID", "CustomerName", "source_file").collect())
+    assert rows == [("1", "a", "customers/d1/new.csv"), ("2", 'two\nlines, "quoted"', "customers/d 0/n+ l%20.CSV"),
+                    ("3", "c", "customers/d 0/n+ l%20.CSV")]

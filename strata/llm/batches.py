@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,26 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers live on after a task, and what they
+    hold is missing to the tasks of other stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(work: Callable) -> Callable:
+    """``work``, after which memory is given back."""
+    @wraps(work)
+    def run(*tables: pa.Table) -> pa.Table:
+        found = work(*tables)
+        release_memory()
+        return found
+
+    return run
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: ``spark.checkpoint.dir``, or the session's checkpoint
     folder. On one machine the warehouse serves where neither is set; a cluster must name one."""

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from strata.llm.batches import id_and_text, slices
+from strata.llm.batches import id_and_text, release_memory, slices
 
 #: Sequences are balanced among so many at a time.
 GROUP_WINDOWS = 16
@@ -24,7 +24,9 @@ class WordTokenizer:
     For such a tokenizer a text's ids are those of its words, one after the other."""
 
     #: Beyond so many known words the rarest are forgotten, half of them at least.
-    most_words = 700_000
+    most_words = 500_000
+    #: At most so many are remembered from one task to the next.
+    lasting_words = 120_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -37,18 +39,18 @@ class WordTokenizer:
         """The Python worker's one instance, whose known words serve all tasks that it runs."""
         return _OPEN.setdefault(path, cls(path)) if path not in _OPEN else _OPEN[path]
 
-    def _forget(self) -> None:
-        """Keep the words seen most often."""
+    def forget(self, most: int) -> None:
+        """Keep the words seen most often, ``most`` of them at most."""
         seen = self.seen[:len(self.number)]
         least = 2
-        while (seen >= least).sum() > self.most_words // 2:
+        while (seen >= least).sum() > most:
             least *= 2
         kept = np.flatnonzero(seen >= least)
-        words, ids = list(self.number), [self.ids[self.first[n]:self.first[n] + self.count[n]] for n in kept.tolist()]
-        self.number, self.used, self.seen = {}, 0, np.zeros_like(self.seen)
-        if len(kept):
-            self.ids = np.concatenate([*ids, np.empty(1 << 18, np.uint32)])
-            self._add([words[n] for n in kept.tolist()], ids)
+        words, ids = list(self.number), [self.ids[self.first[n]:self.first[n] + self.count[n]].copy() for n in kept.tolist()]
+        self.number, self.used, self.ids = {}, 0, np.empty(0, np.uint32)
+        self.first, self.count, self.seen = (np.zeros(1 << 18, np.int32) for _ in range(3))
+        self.ids = np.empty(1 << 20, np.uint32)
+        self._add([words[n] for n in kept.tolist()], ids)
 
     def _add(self, words: list[bytes], found: list[np.ndarray]) -> None:
         if not words:
@@ -82,7 +84,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.number) > self.most_words:
-            self._forget()
+            self.forget(self.most_words // 2)
         split = []
         for text in texts:
             data = text.encode()
@@ -234,6 +236,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
                 last.append(window)
         if last:
             yield rows(last)
+        words.forget(words.lasting_words)
+        release_memory()
 
     return id_and_text(docs).mapInArrow(
         run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import id_and_text
+from strata.llm.batches import id_and_text, releasing
 
 ANCHOR = 24
 #: Bytes that UTF-8 never holds: the end of a stretch, and the mark before an anchor's number.
@@ -380,8 +380,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     to_range, to_portion = (f"{a} long, {b} long, items long, data binary" for a, b in (("range", "portion"), ("portion", "range")))
 
     def in_portion(hits: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return dealt.groupBy("portion").cogroup(hits.groupBy("portion")).applyInArrow(work, schema)
+        return dealt.groupBy("portion").cogroup(hits.groupBy("portion")).applyInArrow(releasing(work), schema)
 
-    common = dealt.groupBy("portion").applyInArrow(anchors, to_range).groupBy("range").applyInArrow(shared, to_portion)
-    hits = in_portion(common, candidates, to_range).groupBy("range").applyInArrow(judged, to_portion)
+    common = dealt.groupBy("portion").applyInArrow(releasing(anchors), to_range).groupBy("range").applyInArrow(shared, to_portion)
+    hits = in_portion(common, candidates, to_range).groupBy("range").applyInArrow(releasing(judged), to_portion)
     return in_portion(hits, cleaned, "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary")

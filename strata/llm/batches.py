@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterable, Iterator
-from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +32,14 @@ def release_memory() -> None:
 
 
 def releasing(work: Callable) -> Callable:
-    """``work``, after which memory is given back."""
-    @wraps(work)
-    def run(*tables: pa.Table) -> pa.Table:
-        found = work(*tables)
+    """``work``, a function of one or two tables, after which memory is given back."""
+    def finished(found: pa.Table) -> pa.Table:
         release_memory()
         return found
 
-    return run
+    if work.__code__.co_argcount == 1:
+        return lambda table: finished(work(table))
+    return lambda left, right: finished(work(left, right))
 
 
 def shared_folder(spark: SparkSession) -> str:

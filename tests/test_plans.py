@@ -33,9 +33,10 @@ def test_referential_check_is_an_anti_join(spark, data_dir):
     assert "LeftAnti" in _plan(retail.referential_check(spark, f"{data_dir}/sf0.001"))
 
 
-def test_latest_run_is_a_semi_join_on_one_row(spark, data_dir):
-    plan = _plan(reports.latest_update_filter(spark, f"{data_dir}/sf0.001"))
-    assert "LeftSemi" in plan and "BroadcastExchange" in plan
+def test_latest_run_is_chosen_in_the_scan(spark, data_dir):
+    plan = _plan(reports.latest_run_expectations(spark, f"{data_dir}/sf0.001"))
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "EqualTo(origin.update_id" in pushed and "Join" not in plan
 
 
 def test_gold_prunes_stored_clean_table_by_year(spark, data_dir):

@@ -60,7 +60,8 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
     """(first string, number of strings, anchor's place) of every stretch in ``data``.
 
     ``data`` holds documents one after the other, which end before the places ``ends``; strings
-    never cross them. The leftmost of equal anchors counts."""
+    never cross them. The leftmost of equal anchors counts. A document's stretches are the same whatever
+    stands before it, as a portion's documents may come in another order each time they are read."""
     width, found = length - ANCHOR + 1, []
     last = len(data) - length + 1
     for begin in range(0, max(0, last), _PIECE):
@@ -86,7 +87,14 @@ def stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarr
         starts = starts[:-1]
         real = whole[starts]
         starts, count = starts[real], count[real]
-        found.append((starts + begin, count, anchor[starts].astype(np.int64) + begin))
+        piece = starts + begin, count, anchor[starts].astype(np.int64) + begin
+        if found and len(starts) and len(found[-1][0]):
+            first, before, place = found[-1]
+            if place[-1] == piece[2][0] and first[-1] + before[-1] == piece[0][0]:
+                # A stretch that goes on from one piece to the next is one stretch.
+                before[-1] += count[0]
+                piece = tuple(x[1:] for x in piece)
+        found.append(piece)
     if not found:
         return tuple(np.empty(0, np.int64) for _ in range(3))
     return tuple(np.concatenate(x) for x in zip(*found))

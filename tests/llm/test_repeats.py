@@ -35,6 +35,15 @@ def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("piece", [64, 101, 1000])
+def test_stretches_do_not_depend_on_where_a_piece_ends(monkeypatch, piece):
+    data = np.random.default_rng(5).integers(97, 101, 5000).astype(np.uint8)
+    ends = np.array([700, 730, 731, 2400, 5000])
+    whole = repeats.stretches(data, ends, 50)
+    monkeypatch.setattr(repeats, "_PIECE", piece)
+    assert [x.tolist() for x in repeats.stretches(data, ends, 50)] == [x.tolist() for x in whole]
+
+
 def test_merged_transforms_are_sorted():
     rng = np.random.default_rng(3)
     texts = [rng.integers(1, 4, n).astype(np.uint8) for n in (200, 35, 90)]

@@ -1,9 +1,12 @@
 """Reports on how the feeds deliver data over time: customers re-delivered with changed names,
-and invoice lines that arrive long after their invoice date (each such line revises a gold day).
+invoice lines that arrive long after their invoice date (each such line revises a gold day), and
+landed files that were lost or loaded twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +39,24 @@ def late_invoice_lines(invoices: DataFrame, days: int = 30) -> DataFrame:
         F.count("invoice_date").alias("dated_lines"),
         F.count_if(delay > days).alias("late_lines"),
         F.max(delay).cast("bigint").alias("max_delay_days"))
+
+
+def landing_reconciliation(listing: DataFrame, raw_tables: dict[str, DataFrame]) -> DataFrame:
+    """Every landed or loaded file with its rows, loads and state, to find lost and repeated files.
+
+    ``listing`` has ``feed, file_name, arrival_time, header_only``; ``raw_tables`` maps a feed to
+    the raw table it fills. ``state`` is the first that applies: ``unlisted`` (loaded but not in
+    the listing), ``empty`` (only a header, no rows), ``missing`` (no rows), ``unexpected`` (only
+    a header, yet rows), ``repeated`` (several load times) or ``loaded``."""
+    loads = reduce(DataFrame.unionByName, [
+        table.groupBy(F.lit(feed).alias("feed"), F.col("source_file").alias("file_name"), "load_time").agg(
+            F.count(F.lit(1)).alias("n")) for feed, table in raw_tables.items()])
+    loaded = loads.groupBy("feed", "file_name").agg(
+        F.min("load_time").alias("first_load_time"), F.sum("n").alias("n"), F.count("load_time").alias("times"))
+    rows, times = F.coalesce("n", F.lit(0)), F.coalesce("times", F.lit(0))
+    state = (F.when(F.col("header_only").isNull(), "unlisted").when((rows == 0) & F.col("header_only"), "empty")
+             .when(rows == 0, "missing").when(F.col("header_only"), "unexpected")
+             .when(times > 1, "repeated").otherwise("loaded"))
+    return listing.select("feed", "file_name", "arrival_time", "header_only").join(
+        loaded, ["feed", "file_name"], "full").select(
+        "feed", "file_name", "arrival_time", "first_load_time", rows.alias("rows"), times.alias("loads"), state.alias("state"))

@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.functions.log_json import (
     expectation_array, expectation_fields, json_count, json_present, json_text, parse_details)
@@ -224,6 +225,30 @@ def table_publish_history(log: DataFrame, flow_name: str) -> DataFrame:
         F.col("w.timestamp").alias("published_at"))
 
 
+def rule_failure_streaks(log: DataFrame) -> DataFrame:
+    """Each unbroken series of runs in which a rule failed: since when, how long, and what ended it.
+
+    A rule belongs to its pipeline and dataset. It fails in a run if any of its logged counters
+    has failed records; runs that did not log it neither count nor interrupt. Runs are ordered
+    by their newest event, ties by run id. Counters are reduced to one row per rule and run
+    before the runs are put in order; a run in which the rule holds is counted with the failures
+    right before it, so that each series and its end are one group."""
+    events = run_events(log)
+    runs = events.groupBy(F.col("origin.pipeline_id").alias("run_pipeline"), F.col("origin.update_id").alias("run_id")).agg(
+        F.max("timestamp").alias("at"))
+    outcomes = expectation_entries(events).groupBy("pipeline_id", "dataset", "name", "update_id").agg(
+        F.coalesce(F.max(F.col("failed_records") > 0), F.lit(False)).alias("fails"))
+    ordered = outcomes.join(runs, F.col("pipeline_id").eqNullSafe(F.col("run_pipeline")) & (F.col("update_id") == F.col("run_id")))
+    rule = ["pipeline_id", "dataset", "name"]
+    earlier = Window.partitionBy(*rule).orderBy("at", "update_id").rowsBetween(Window.unboundedPreceding, -1)
+    run = F.when(F.col("fails"), F.struct("at", "update_id"))
+    return ordered.withColumn("held_before", F.count_if(~F.col("fails")).over(earlier)).groupBy(*rule, "held_before").agg(
+        F.min(run).alias("first"), F.max(run).alias("last"), F.count_if("fails").alias("failed_runs"),
+        F.max(F.when(~F.col("fails"), F.col("update_id"))).alias("fixed_update_id")).filter("failed_runs > 0").select(
+        *rule, F.col("first.update_id").alias("first_update_id"), F.col("last.update_id").alias("last_update_id"),
+        F.col("first.at").alias("failing_since"), "failed_runs", "fixed_update_id")
+
+
 def table_written_event(update_id: str, flow_name: str, rows: int, at: datetime,
                         spark: SparkSession, pipeline_id: str = "strata",
                         pipeline_name: str = "strata_retail") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def total_sales() -> Column:
@@ -52,3 +53,37 @@ def approx_distinct_invoice_keys(invoices: DataFrame, rsd: float = 0.0062) -> Da
                    F.col("stock_code").isNull(), F.col("stock_code"))
     return invoices.agg(F.count(F.lit(1)).alias("lines"),
                         F.approx_count_distinct(key, rsd).cast("double").alias("distinct_keys"))
+
+
+def sales_by_customer(invoices: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines, invoices, first and last date and sales per customer, with the latest delivered name.
+
+    The name comes from the customer's newest row (ties to the greatest name) and is NULL for an
+    id that ``customers`` lacks. Both sides are grouped by id before they are joined, so a
+    customer delivered several times multiplies nothing."""
+    names = customers.groupBy(F.col("customer_id").cast("bigint").alias("customer_id")).agg(
+        F.max(F.struct("load_time", "customer_name"))["customer_name"].alias("customer_name"))
+    bought = invoices.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_no").alias("invoices"),
+        F.min("invoice_date").alias("first_invoice_date"), F.max("invoice_date").alias("last_invoice_date"),
+        total_sales())
+    return bought.join(names, "customer_id", "left").select(
+        "customer_id", "customer_name", "lines", "invoices", "first_invoice_date", "last_invoice_date", "total_sales")
+
+
+def country_spellings(invoices: DataFrame) -> DataFrame:
+    """Countries by their main spelling, with the lines and sales written in another way.
+
+    Spellings that differ only in letter case and outer spaces are one country; the one on most
+    lines is the main one, ties to the smallest. Lines are first summed per spelling, so what is
+    compared within a country is one row per spelling."""
+    spelled = invoices.filter(F.col("country").isNotNull()).groupBy("country").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("quantity") * F.col("unit_price")).alias("sales"))
+    main = F.min(F.struct(-F.col("n"), F.col("country"))).over(Window.partitionBy("same"))["country"]
+    ranked = spelled.withColumn("same", F.lower(F.trim("country"))).withColumn("main", main)
+    other = F.col("country") != F.col("main")
+    return ranked.groupBy("same", "main").agg(
+        F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("lines"),
+        F.coalesce(F.sum(F.when(other, F.col("n"))), F.lit(0)).alias("other_lines"),
+        F.round(F.sum(F.when(other, F.col("sales"))), 2).alias("other_sales")).select(
+        F.col("main").alias("country"), "spellings", "lines", "other_lines", "other_sales")

@@ -33,6 +33,10 @@ def reference_sql() -> dict[str, str]:
         "integration_test_run": retail_sql.INTEGRATION_CONSTRAINTS,
         "customer_name_history": retail_sql.CUSTOMER_NAME_VERSIONS,
         "late_invoice_lines": retail_sql.LATE_LINES_PER_FILE,
+        "sales_by_customer": retail_sql.SALES_PER_CUSTOMER,
+        "country_spellings": retail_sql.SPELLINGS_PER_COUNTRY,
+        "landing_reconciliation": retail_sql.FILES_LISTED_AND_LOADED,
+        "rule_failure_streaks": reports_sql.FAILURE_SERIES_PER_RULE,
         "latest_event_time": reports_sql.NEWEST_RUN_EVENT_TIME,
         "latest_update_filter": reports_sql.LATEST_RUN_EVENTS,
         "latest_run_expectations": reports_sql.LATEST_RUN_TEST_COUNTERS,

@@ -60,3 +60,8 @@ def gold_publish_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per run of the log: its final state and whether it published the gold table, with the
     row count written - to see which runs left the published gold rows stale."""
     return run_log.table_publish_history(event_log(spark, folder), GOLD_TABLE)
+
+
+def rule_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when and for how many runs each rule has kept failing, and which run ended it."""
+    return run_log.rule_failure_streaks(event_log(spark, folder))

@@ -121,3 +121,20 @@ SELECT r.update_id, r.started_at, s.state AS run_state, w.gold_rows IS NOT NULL
 FROM runs r
 LEFT JOIN states s ON s.update_id = r.update_id AND s.rn = 1
 LEFT JOIN writes w ON w.update_id = r.update_id AND w.rn = 1"""
+
+# A failing run opens a series unless the rule's run before it failed too.
+FAILURE_SERIES_PER_RULE = ENTRIES + """
+, runs AS (SELECT origin.pipeline_id AS pipeline_id, origin.update_id AS update_id, max(timestamp) AS newest
+           FROM event_log WHERE origin.update_id IS NOT NULL GROUP BY ALL),
+outcomes AS (SELECT pipeline_id, dataset, name, update_id, coalesce(bool_or(failed_records > 0), false) AS fails
+             FROM entries WHERE update_id IS NOT NULL GROUP BY ALL),
+placed AS (SELECT o.*, r.newest, coalesce(lag(fails) OVER w, false) AS failed_before,
+                  lead(CASE WHEN NOT fails THEN o.update_id END) OVER w AS fixed
+           FROM outcomes o JOIN runs r ON o.update_id = r.update_id AND o.pipeline_id IS NOT DISTINCT FROM r.pipeline_id
+           WINDOW w AS (PARTITION BY o.pipeline_id, dataset, name ORDER BY r.newest, o.update_id)),
+numbered AS (SELECT *, count(*) FILTER (WHERE fails AND NOT failed_before) OVER (
+                 PARTITION BY pipeline_id, dataset, name ORDER BY newest, update_id) AS series FROM placed)
+SELECT pipeline_id, dataset, name, (list(update_id ORDER BY newest, update_id))[1] AS first_update_id,
+       (list(update_id ORDER BY newest DESC, update_id DESC))[1] AS last_update_id, min(newest) AS failing_since,
+       count(*) AS failed_runs, max(fixed) AS fixed_update_id
+FROM numbered WHERE fails GROUP BY pipeline_id, dataset, name, series"""

@@ -18,7 +18,7 @@ from strata.operators.expectations import (
 from strata.plans.context import JobRun, output_rows
 from strata.sources import catalog
 from strata.sources.tables import (
-    CUSTOMERS_BRONZE, EXPECTATION_RULES, INVOICES_BRONZE, read_table)
+    CUSTOMERS_BRONZE, EXPECTATION_RULES, INVOICES_BRONZE, LANDING_FILES, read_table)
 
 # Tier properties and comments of the published tables.
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -147,6 +147,17 @@ def monthly_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_sales_by_country(invoices)
 
 
+def sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per customer, with the customer's latest name."""
+    return sales.sales_by_customer(*silver_tables(spark, folder))
+
+
+def country_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries written in several ways, and the sales that a filter on the main spelling misses."""
+    invoices, _ = silver_tables(spark, folder)
+    return sales.country_spellings(invoices)
+
+
 def approx_distinct_invoice_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Clean line count and an estimate of distinct (invoice, stock code) keys."""
     invoices, _ = silver_tables(spark, folder)
@@ -384,3 +395,11 @@ def late_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     conformed = conform.conform_invoices(invoices_bronze(spark, folder), keep={"source_file": "source_file"})
     clean = expectations.expect_or_drop(conformed, select_rules(rules, INVOICES_SILVER, (DROP,)))
     return history.late_invoice_lines(clean)
+
+
+def landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing folder's listing against the raw tables: lost, repeated and unlisted files."""
+    from strata.operators import history
+
+    return history.landing_reconciliation(read_table(spark, folder, LANDING_FILES), {
+        "invoices": invoices_bronze(spark, folder), "customers": customers_bronze(spark, folder)})

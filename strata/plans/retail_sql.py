@@ -212,3 +212,31 @@ LATE_LINES_PER_FILE = CLEAN_TABLES + """
 SELECT source_file, count(*) AS lines, count(invoice_date) AS dated_lines,
        count(*) FILTER (WHERE delay > 30) AS late_lines, CAST(max(delay) AS BIGINT) AS max_delay_days
 FROM clean_lines GROUP BY source_file"""
+
+SALES_PER_CUSTOMER = CLEAN_TABLES + """
+, names AS (SELECT customer_id, (list(customer_name ORDER BY load_time DESC, customer_name DESC))[1] AS customer_name
+            FROM customer_silver GROUP BY customer_id)
+SELECT i.customer_id, any_value(n.customer_name) AS customer_name, count(*) AS lines,
+       count(DISTINCT invoice_no) AS invoices, min(invoice_date) AS first_invoice_date,
+       max(invoice_date) AS last_invoice_date, round(sum(quantity * unit_price), 2) AS total_sales
+FROM invoices_silver i LEFT JOIN names n ON i.customer_id = n.customer_id GROUP BY i.customer_id"""
+
+SPELLINGS_PER_COUNTRY = CLEAN_TABLES + """
+, spelled AS (SELECT lower(trim(country, ' ')) AS same, country, count(*) AS n FROM invoices_silver
+              WHERE country IS NOT NULL GROUP BY ALL),
+main AS (SELECT same, (list(country ORDER BY n DESC, country))[1] AS main FROM spelled GROUP BY same)
+SELECT main AS country, count(DISTINCT i.country) AS spellings, count(*) AS lines,
+       count(*) FILTER (WHERE i.country <> main) AS other_lines,
+       round(sum(quantity * unit_price) FILTER (WHERE i.country <> main), 2) AS other_sales
+FROM invoices_silver i JOIN main ON lower(trim(i.country, ' ')) = same GROUP BY same, main"""
+
+FILES_LISTED_AND_LOADED = """
+WITH raw AS (SELECT 'invoices' AS feed, source_file AS file_name, load_time FROM invoices_bronze
+             UNION ALL SELECT 'customers', source_file, load_time FROM customers_bronze),
+loaded AS (SELECT feed, file_name, min(load_time) AS first_load_time, count(*) AS n,
+                  count(DISTINCT load_time) AS times FROM raw GROUP BY feed, file_name)
+SELECT feed, file_name, arrival_time, first_load_time, coalesce(n, 0) AS rows, coalesce(times, 0) AS loads,
+       CASE WHEN header_only IS NULL THEN 'unlisted' WHEN n IS NULL AND header_only THEN 'empty'
+            WHEN n IS NULL THEN 'missing' WHEN header_only THEN 'unexpected'
+            WHEN times > 1 THEN 'repeated' ELSE 'loaded' END AS state
+FROM landing_files FULL JOIN loaded USING (feed, file_name)"""

@@ -34,6 +34,10 @@ JOBS = {
     "integration_test_run": retail.integration_test_run,
     "customer_name_history": retail.customer_name_history,
     "late_invoice_lines": retail.late_invoice_lines,
+    "sales_by_customer": retail.sales_by_customer,
+    "country_spellings": retail.country_spellings,
+    "landing_reconciliation": retail.landing_reconciliation,
+    "rule_failure_streaks": reports.rule_failure_streaks,
     "latest_event_time": reports.latest_event_time,
     "latest_update_filter": reports.latest_update_filter,
     "latest_run_expectations": reports.latest_run_expectations,

@@ -23,6 +23,24 @@ def test_held_out_accuracy_and_rejection(spark):
     assert sum(g.accepted for g in got) >= 0.9 * len(fresh)
 
 
+def _accepted(model, found):
+    return sum(model.predict(t)[2] for t in found) / len(found)
+
+
+def test_a_language_that_was_not_learned_is_rejected():
+    model = language.train(texts("aa", 300, 1) + texts("bb", 300, 2), ["aa"] * 300 + ["bb"] * 300)
+    assert _accepted(model, texts("cc", 200, 3)) <= 0.05
+    assert _accepted(model, texts("aa", 200, 4) + texts("bb", 200, 5)) >= 0.95
+
+
+def test_wrong_labels_do_not_reject_clean_texts():
+    # Three in a hundred labels are wrong on purpose.
+    labels = [("bb" if lang == "aa" else "aa") if i % 33 == 0 else lang for lang in ("aa", "bb") for i in range(300)]
+    model = language.train(texts("aa", 300, 1) + texts("bb", 300, 2), labels)
+    assert _accepted(model, texts("aa", 200, 4) + texts("bb", 200, 5)) >= 0.95
+    assert _accepted(model, texts("cc", 200, 3)) <= 0.05
+
+
 def test_texts_without_letters_are_undetermined(spark):
     model = language.train(texts("aa", 60, 1) + texts("bb", 60, 2), ["aa"] * 60 + ["bb"] * 60)
     rows = [(1, None), (2, ""), (3, "12 -- 7 %_"), (4, "é"), (5, "ka" * 1_500_000)]

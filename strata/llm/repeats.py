@@ -9,6 +9,10 @@ repeat and stay where they are. In each range the portions' stretches are sorted
 portion into Burrows-Wheeler transforms, and the transforms are merged by refining their
 interleaving one symbol per round. What is not told apart after the length of a string is a
 repeated interval, and each of its strings learns the smallest document that has it.
+
+An anchor can lie in very many stretches, as where a passage that most documents share begins or
+ends. The strings around such a *crowded* anchor are cut apart and each goes to the range of its own
+hash, so that they spread over all ranges, and a portion sends each different string only once or a few times.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ END, MARK = 0xFE, 0xFF
 #: Base of the digits of an anchor's number; none of them is one of the two bytes above.
 BASE = 250
 PORTION_BYTES = 8 << 20
+#: An anchor with more stretches than this is crowded; merging one takes about 3 KB.
+CROWD = 1 << 15
 _PIECE = 1 << 18
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
@@ -149,6 +155,28 @@ def _names(hashes: np.ndarray, sides: np.ndarray) -> np.ndarray:
     return name
 
 
+def single_strings(sides: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The strings of all stretches, each as a stretch that holds no other.
+
+    For each place where a string may start, as in ``first_holders``: the place, the stretches with
+    a string there, and their sides cut to it."""
+    width = sides.shape[1] // 2
+    before, after = (sides[:, :width] != END).sum(1), (sides[:, width:] != END).sum(1)
+    for place in range(width + 1):
+        rows = np.flatnonzero((width - before <= place) & (place <= after))
+        cut = sides[rows]
+        cut[:, :place] = END
+        cut[:, width + place:] = END
+        yield place, rows, cut
+
+
+def _different(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each different name, the row with its smallest and the one with its largest document."""
+    order = np.lexsort((docs, names))
+    starts = np.flatnonzero(np.append(True, names[order[1:]] != names[order[:-1]])[:len(order)])
+    return order[starts], order[np.append(starts[1:], len(order))[:len(starts)] - 1]
+
+
 def _ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
@@ -267,7 +295,7 @@ def first_holders(hashes: np.ndarray, sides: np.ndarray, docs: np.ndarray, lengt
     return out.reshape(-1, width + 1)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, crowd: int = CROWD) -> DataFrame:
     """``doc_id, n_bytes, spans, kept``: each document without what an earlier one has too.
 
     A byte goes if it is covered by a string of ``length`` bytes that also starts in a document
@@ -275,8 +303,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     on the input. ``spans`` lists the removed runs as ``start, length`` and ``kept`` holds the
     remaining bytes. Repeats inside one document stay, and so do both of two rows with equal ids. A document
     without an id counts as the last. No documents give no rows.
-    Memory per task follows the size of a portion, one very long text included; a passage that a
-    third of all documents share enters its range once per portion.
+    Memory per task follows the size of a portion, one very long text included. Anchors with more than
+    ``crowd`` stretches have their strings dealt one by one, so that a passage that a third of all
+    documents share, each time between other words, does not gather them in one task.
     """
     if length < ANCHOR + 8:
         raise ValueError(f"length must be at least {ANCHOR + 8}")
@@ -288,59 +317,77 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     dealt = docs.withColumn("portion", F.pmod(F.xxhash64("doc_id"), F.lit(portions)))
 
     def anchors(docs: pa.Table) -> pa.Table:
-        """The hashes of a portion's anchors by range; whether two of its documents share one."""
+        """The hashes of a portion's anchors by range, whether two of its documents share one, and in how many stretches it lies."""
         portion, own = docs["portion"][0].as_py(), Portion(docs, length)
         order = np.lexsort((own.doc, own.hash))
         hashes, ids = own.hash[order], own.doc[order]
         new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
         starts = np.flatnonzero(new)
         again = ids[np.append(starts[1:], len(ids)) - 1] != ids[starts] if len(starts) else starts.astype(bool)
+        counts = np.diff(np.append(starts, len(hashes))).astype(np.uint32)
         hashes = hashes[starts]
-        return _table([(r, portion, len(k), _packed(hashes[k], again[k])) for r, k in _dealt(_ranges(hashes, portions))],
+        return _table([(r, portion, len(k), _packed(hashes[k], again[k], counts[k])) for r, k in _dealt(_ranges(hashes, portions))],
                       "range", "portion")
 
     def shared(rows: pa.Table) -> pa.Table:
-        """The anchors of a range that at least two documents hold, for each portion that has them."""
+        """The anchors of a range that at least two documents hold, for each portion that has them; which are crowded."""
         r, found = rows["range"][0].as_py(), [
-            _unpacked(d, n, np.uint64, bool) for n, d in zip(rows["items"].to_pylist(), rows["data"].to_pylist())]
+            _unpacked(d, n, np.uint64, bool, np.uint32) for n, d in zip(rows["items"].to_pylist(), rows["data"].to_pylist())]
         hashes = np.sort(np.concatenate([*(f[0] for f in found), *(f[0][f[1]] for f in found)]))
         common = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-        out = []
-        for portion, (own, _) in zip(rows["portion"].to_pylist(), found):
-            kept = own[np.isin(own, common, assume_unique=True)]
-            if len(kept):
-                out.append((portion, r, len(kept), _packed(kept)))
+        total, out = np.zeros(len(common), np.int64), []
+        chosen = [np.isin(f[0], common, assume_unique=True) for f in found]
+        for (own, _, counts), kept in zip(found, chosen):
+            total[np.searchsorted(common, own[kept])] += counts[kept]
+        for portion, (own, _, _), kept in zip(rows["portion"].to_pylist(), found, chosen):
+            if kept.any():
+                own = own[kept]
+                out.append((portion, r, len(own), _packed(own, total[np.searchsorted(common, own)] > crowd)))
         return _table(out, "portion", "range")
 
     def candidates(docs: pa.Table, hits: pa.Table) -> pa.Table:
-        """A portion's different stretches with shared anchors, with their smallest and largest document."""
+        """A portion's different stretches with shared anchors, with their smallest and largest document.
+
+        Those of crowded anchors come as single strings, in ranges of their own behind the others."""
         if not len(docs) or not len(hits):
             return _table([], "range", "portion")
         portion, own = docs["portion"][0].as_py(), Portion(docs, length)
-        common = np.concatenate([_unpacked(d, n, np.uint64)[0] for n, d in zip(hits["items"].to_pylist(), hits["data"].to_pylist())])
-        chosen = own.with_hash(common)
-        sides = own.sides(chosen, length)
-        hashes, ids = own.hash[chosen], own.doc[chosen]
-        names = _names(hashes, sides)
-        order = np.lexsort((ids, names))
-        starts = np.flatnonzero(np.append(True, names[order[1:]] != names[order[:-1]]))
-        first, last = order[starts], order[np.append(starts[1:], len(order)) - 1]
-        hashes, sides, low, high = hashes[first], sides[first], ids[first], ids[last]
-        return _table([(r, portion, len(k), _packed(hashes[k], low[k], high[k], sides[k])) for r, k in _dealt(_ranges(hashes, portions))],
-                      "range", "portion")
+        common, crowded = (np.concatenate(x) for x in zip(*[
+            _unpacked(d, n, np.uint64, bool) for n, d in zip(hits["items"].to_pylist(), hits["data"].to_pylist())]))
+        out = []
+
+        def send(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, sides: np.ndarray, ranges: np.ndarray) -> None:
+            out.extend((r, portion, len(k), _packed(hashes[k], low[k], high[k], sides[k])) for r, k in _dealt(ranges))
+
+        chosen = own.with_hash(common[~crowded])
+        sides, hashes, ids = own.sides(chosen, length), own.hash[chosen], own.doc[chosen]
+        first, last = _different(_names(hashes, sides), ids)
+        send(hashes[first], ids[first], ids[last], sides[first], _ranges(hashes[first], portions))
+        chosen = own.with_hash(common[crowded])
+        for rows in np.array_split(chosen, len(chosen) // 32768 + 1) if len(chosen) else []:
+            singles = []
+            for _, part, cut in single_strings(own.sides(rows, length)):
+                hashes, ids = own.hash[rows[part]], own.doc[rows[part]]
+                names = _names(hashes, cut)
+                first, last = _different(names, ids)
+                singles.append((names[first], hashes[first], ids[first], ids[last], cut[first]))
+            names, hashes, low, high, sides = (np.concatenate(x) for x in zip(*singles))
+            send(hashes, low, high, sides, portions + _ranges(names, portions))
+        return _table(out, "range", "portion")
 
     def judged(rows: pa.Table) -> pa.Table:
         """Merge a range's transforms; to each portion, its strings that some earlier document holds.
 
         Equal stretches of several portions enter once. The range is merged in parts of some
-        thousand stretches, again by their anchors."""
+        thousand stretches, again by their anchors, or by their whole content if they are single strings."""
         r, portion = rows["range"][0].as_py(), np.repeat(rows["portion"].to_numpy(), rows["items"].to_numpy())
         hashes, low, high, sides = (np.concatenate(x) for x in zip(*[
             _unpacked(d, n, np.uint64, np.int64, np.int64, f"V{2 * width}") for n, d in zip(rows["items"].to_pylist(), rows["data"].to_pylist())]))
         sides = sides.view(np.uint8).reshape(-1, 2 * width)
         names, out = _names(hashes, sides), []
+        single = r >= portions
         parts = max(1, len(names) >> 15)
-        for _, part in _dealt(_ranges(_mixed(hashes * _MIX[1]), parts)):
+        for _, part in _dealt(_ranges(_mixed((names if single else hashes) * _MIX[1]), parts)):
             _, first, same = np.unique(names[part], return_index=True, return_inverse=True)
             least = np.full(len(first), np.iinfo(np.int64).max)
             np.minimum.at(least, same, low[part])
@@ -350,7 +397,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             new = (stretch[1:] != stretch[:-1]) | (place[1:] != place[:-1] + 1) | (held[1:] != held[:-1])
             starts = np.flatnonzero(np.append(True, new)[:len(stretch)])
             runs = np.diff(np.append(starts, len(stretch))).astype(np.uint8)
-            out.append((portion[stretch[starts]], names[stretch[starts]], held[starts], place[starts].astype(np.uint8), runs))
+            stretch = stretch[starts]
+            out.append((portion[stretch], names[stretch], held[starts], place[starts].astype(np.uint8), runs,
+                        *([hashes[stretch]] if single else [])))
         to, *found = (np.concatenate(x) for x in zip(*out))
         return _table([(p, r, len(k), _packed(*(x[k] for x in found))) for p, k in _dealt(to)], "portion", "range")
 
@@ -358,23 +407,35 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         """The portion's documents without the strings that an earlier document holds."""
         own = Portion(docs, length)
         gone = np.zeros(len(own.data) + 1, np.int32)
-        if len(hits):
-            name, held, place, run = (np.concatenate(x) for x in zip(*[
-                _unpacked(d, n, np.uint64, np.int64, np.uint8, np.uint8) for n, d in zip(hits["items"].to_pylist(), hits["data"].to_pylist())]))
+        whole, single = [], []
+        for r, n, d in zip(hits["range"].to_pylist(), hits["items"].to_pylist(), hits["data"].to_pylist()):
+            kinds = [np.uint64, np.int64, np.uint8, np.uint8] + [np.uint64] * (r >= portions)
+            (single if r >= portions else whole).append(_unpacked(d, n, *kinds))
+
+        def mark(stretch: np.ndarray, names: np.ndarray, name: np.ndarray, held: np.ndarray, place: np.ndarray, run: np.ndarray) -> None:
+            """Count the strings that the hits with the stretches' names tell of; ``name`` is sorted."""
+            low, high = np.searchsorted(name, names, "left"), np.searchsorted(name, names, "right")
+            count = high - low
+            stretch = np.repeat(stretch, count)
+            hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(stretch))
+            right = held[hit] < own.doc[stretch]
+            stretch, hit = stretch[right], hit[right]
+            start = own.anchor[stretch] - width + place[hit]
+            np.add.at(gone, start, 1)
+            np.add.at(gone, start + run[hit] - 1 + length, -1)
+
+        for found in filter(None, (whole, single)):
+            name, held, place, run, *anchor = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(name, kind="stable")
-            name, held, place, run = name[order], held[order], place[order].astype(np.int64), run[order].astype(np.int64)
-            parts = np.array_split(np.arange(len(own.hash)), max(1, len(own.hash) // 65536))
-            for part in parts:
-                names = _names(own.hash[part], own.sides(part, length))
-                low, high = np.searchsorted(name, names, "left"), np.searchsorted(name, names, "right")
-                count = high - low
-                stretch = np.repeat(part, count)
-                hit = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(stretch))
-                right = held[hit] < own.doc[stretch]
-                stretch, hit = stretch[right], hit[right]
-                start = own.anchor[stretch] - width + place[hit]
-                np.add.at(gone, start, 1)
-                np.add.at(gone, start + run[hit] - 1 + length, -1)
+            found = name[order], held[order], place[order].astype(np.int64), run[order].astype(np.int64)
+            rows = own.with_hash(np.unique(anchor[0])) if anchor else np.arange(len(own.hash))
+            for part in np.array_split(rows, max(1, len(rows) // 65536)):
+                sides = own.sides(part, length)
+                if not anchor:
+                    mark(part, _names(own.hash[part], sides), *found)
+                    continue
+                for _, some, cut in single_strings(sides):
+                    mark(part[some], _names(own.hash[part[some]], cut), *found)
         removed = np.cumsum(gone, out=gone)[:len(own.data)] > 0
         spans, kept = [], []
         for size, end in zip(own.sizes.tolist(), own.ends.tolist()):

@@ -1,10 +1,12 @@
 import hashlib
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import repeats
-from tests.llm.made_up import SCHEMA, documents
+from tests.llm.made_up import SCHEMA, documents, words
 
 
 def expected(rows, length):
@@ -31,6 +33,31 @@ def test_equals_comparison_of_all_strings(spark, length):
     assert sum(v[1] for v in got.values()) > 1000
 
 
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_crowded_anchors_give_the_same(spark, crowd):
+    rng = random.Random(8)
+    line = words(rng, 12)
+    rows = documents() + [(100 + i, f"{words(rng, 12)} {line} {words(rng, 12)}", *[None] * 5) for i in range(60)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA), crowd=crowd).collect()
+    got = {r.doc_id: (r.n_bytes, sum(s.length for s in r.spans), len(r.spans), bytes(r.kept)) for r in found}
+    assert len(found) == len(rows) and got == expected(rows, 50)
+
+
+def test_strings_of_a_crowded_anchor_spread_over_the_ranges():
+    # Two thousand texts with one passage of 49 bytes, each time between other bytes.
+    rng = np.random.default_rng(4)
+    around = rng.integers(97, 123, (2, 2000, 60)).astype(np.uint8)
+    docs = pa.table({"doc_id": range(2000), "text": [
+        a.tobytes() + b"Shared by all, but each time between other letters"[:49] + b.tobytes() for a, b in zip(*around)]})
+    own = repeats.Portion(docs, 50)
+    hashes, counts = np.unique(own.hash, return_counts=True)
+    assert counts.max() > 500
+    chosen = np.flatnonzero(own.hash == hashes[counts.argmax()])
+    names = np.concatenate([np.unique(repeats._names(own.hash[chosen[rows]], cut))
+                            for _, rows, cut in repeats.single_strings(own.sides(chosen, 50))])
+    assert len(names) > 5000 and np.bincount(repeats._ranges(names, 16), minlength=16).max() < len(names) / 10
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 

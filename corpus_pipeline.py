@@ -6,7 +6,9 @@ left, and the folder of the input tables. All but the last return documents with
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,29 @@ from strata.llm.batches import shared_folder
 from strata.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _each_row_its_own(stage: Stage) -> Stage:
+    """``stage`` on documents whose ``doc_id`` is unique and never null; their given ids are put back afterwards.
+
+    Where ids are missing or repeated, the rows are numbered once, in a stored table: in the order
+    of their ids, those without one last. So every row is a document of its own."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        unclear = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+        if unclear.isEmpty():
+            return stage(spark, docs, folder)
+        path = f"{shared_folder(spark)}/numbered-{uuid.uuid4().hex}"
+        # The place keeps rows with equal ids apart, so that sorting can spread them over tasks.
+        docs.withColumn("given_id", F.col("doc_id")).withColumn("place", F.monotonically_increasing_id()).sort(
+            F.asc_nulls_last("given_id"), "place").drop("place").withColumn(
+            "doc_id", F.monotonically_increasing_id()).write.parquet(path)
+        return stage(spark, spark.read.parquet(path), folder).withColumn("doc_id", F.col("given_id")).select(docs.columns)
+
+    return run_stage
+
+
 def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``docs`` with the texts of ``texts`` (``doc_id, new_text``) in their place, lengths brought up to date."""
     joined = docs.join(texts, "doc_id").withColumn("text", F.col("new_text"))
@@ -24,6 +49,7 @@ def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return joined.select(docs.columns)
 
 
+@_each_row_its_own
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised with enough certainty."""
     model = language.learn(docs.where(~queries.held_out(F.col("doc_id"))))
@@ -31,12 +57,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return docs.join(accepted, "doc_id", "left_semi").select(docs.columns)
 
 
+@_each_row_its_own
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id."""
     first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
+@_each_row_its_own
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one holds.
 
@@ -46,6 +74,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     return _with_text(docs, repeats.remove_repeats(docs).select("doc_id", text.alias("new_text")))
 
 
+@_each_row_its_own
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """What a mix of the sources takes of each document, repeated where it is taken again.
 

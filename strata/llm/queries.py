@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import inner_products, language, mixing, packing, page_text, quality, repeats, simhash, token_counts, warc
+from strata.llm import inner_products, language, mixing, packing, page_text, passages, quality, repeats, simhash, token_counts, warc, whitening
 from strata.llm.batches import shared_folder
 from strata.sources.tables import read_table
 
@@ -37,6 +37,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def remove_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without its passages of 50 words that an earlier one holds."""
+    found = passages.remove_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", F.aggregate("spans", F.lit(0).cast("long"), lambda s, x: s + x["length"]).alias("n_removed"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from a model that learned from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents")
@@ -87,3 +94,12 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 3, 1, 2 in turn."""
     docs = read_table(spark, folder, "documents")
     return mixing.mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).drop("runs")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions in which they differ most, each of deviation one."""
+    vectors = read_table(spark, folder, "embeddings")
+    x = F.col("embedding").cast("array<double>")
+    # Entries that are undefined or too large for a whole number become null, and their vectors play no part.
+    whole = F.transform(x, lambda c: F.when(F.abs(c) < 2.0 ** 41, F.floor(c * 1024) + 100000))
+    return whitening.whiten(vectors.select("vec_id", whole.alias("v"))).withColumn("deviation", F.col("deviation").try_cast("long"))

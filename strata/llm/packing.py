@@ -23,13 +23,18 @@ class WordTokenizer:
 
     For such a tokenizer a text's ids are those of its words, one after the other."""
 
-    #: Beyond so many known words the rarest are forgotten, half of them at least.
+    #: Beyond so many known words the rarer half is forgotten.
     most_words = 500_000
     #: At most so many are remembered from one task to the next.
     lasting_words = 120_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = b";"
+        self.mark_id, = self._ids(self.mark.decode())
+        self._start()
+
+    def _start(self) -> None:
         self.number: dict[bytes, int] = {}
         self.ids, self.used = np.empty(1 << 20, np.uint32), 0
         self.first, self.count, self.seen = (np.zeros(1 << 18, np.int32) for _ in range(3))
@@ -40,47 +45,57 @@ class WordTokenizer:
         return _OPEN.setdefault(path, cls(path)) if path not in _OPEN else _OPEN[path]
 
     def forget(self, most: int) -> None:
-        """Keep the words seen most often, ``most`` of them at most."""
-        seen = self.seen[:len(self.number)]
-        least = 2
-        while (seen >= least).sum() > most:
-            least *= 2
-        kept = np.flatnonzero(seen >= least)
-        words, ids = list(self.number), [self.ids[self.first[n]:self.first[n] + self.count[n]].copy() for n in kept.tolist()]
-        self.number, self.used, self.ids = {}, 0, np.empty(0, np.uint32)
-        self.first, self.count, self.seen = (np.zeros(1 << 18, np.int32) for _ in range(3))
-        self.ids = np.empty(1 << 20, np.uint32)
-        self._add([words[n] for n in kept.tolist()], ids)
-
-    def _add(self, words: list[bytes], found: list[np.ndarray]) -> None:
-        if not words:
+        """Keep the ``most`` words seen most often; all, if there are no more."""
+        known = len(self.number)
+        if known <= most:
             return
-        n, counts = len(self.number), np.fromiter(map(len, found), np.int64, len(found))
-        total = int(counts.sum())
+        kept = np.sort(np.argpartition(-self.seen[:known], most)[:most])
+        words, ids, counts, seen = list(self.number), self._of(kept), self.count[kept], self.seen[kept]
+        self._start()
+        self._add([words[n] for n in kept.tolist()], ids, counts)
+        self.seen[:most] = seen // 2
+
+    def _add(self, words: list[bytes], ids: np.ndarray, counts: np.ndarray) -> None:
+        """Remember new words, whose ids stand one after the other in ``ids``."""
+        n, total = len(self.number), len(ids)
         while self.used + total > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         while n + len(words) > len(self.first):
             self.first, self.count, self.seen = (
                 np.concatenate([x, np.zeros_like(x)]) for x in (self.first, self.count, self.seen))
-        self.ids[self.used:self.used + total] = np.concatenate(found)
+        self.ids[self.used:self.used + total] = ids
         self.first[n:n + len(words)] = self.used + np.cumsum(counts) - counts
         self.count[n:n + len(words)] = counts
         self.used += total
         self.number.update(zip(words, range(n, n + len(words))))
 
-    def _of(self, word: bytes) -> np.ndarray:
-        n = self.number[word]
-        return self.ids[self.first[n]:self.first[n] + self.count[n]]
+    def _of(self, index: np.ndarray) -> np.ndarray:
+        """The ids of the words with these numbers, one after the other."""
+        count = self.count[index]
+        ends = np.cumsum(count)
+        return self.ids[np.repeat(self.first[index] - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def _learn(self, words: set[bytes]) -> None:
-        # Letters and a closing mark are tokens of their own, so such words are put together from the two.
-        closed = {w for w in words if w[-1] in b".," and w[:-1].decode().isalpha()}
-        plain = [w for w in (words - closed) | {w[:-1] for w in closed} | ({b".", b","} if closed else set())
-                 if w not in self.number]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-        self._add(plain, [np.array(x.ids, np.uint32) for x in found])
-        whole = list(closed)
-        self._add(whole, [np.concatenate([self._of(w[:-1]), self._of(w[-1:])]) for w in whole])
+        # ASCII letters and a closing mark are tokens of their own, so such words are put together from the two.
+        closed = [w for w in words if w[-1] in b".," and w[:-1].isalpha()]
+        new = {w for w in words.difference(closed).union([w[:-1] for w in closed], [b".", b","] if closed else []) if w not in self.number}
+        # Many words are asked for in one text, parted by a mark. Those that hold it are asked for in ever smaller parts.
+        plain, special = [w for w in new if b"<|" not in w], [[w] for w in new if b"<|" in w]
+        waiting = [*special, *(plain[start:start + 8192] for start in range(0, len(plain), 8192))]
+        while waiting:
+            part = waiting.pop()
+            found = self._ids(f" {self.mark.decode()} ".join([w.decode() for w in part]))
+            marks = np.flatnonzero(found == self.mark_id) if len(part) > 1 else np.empty(0, np.int64)
+            if len(marks) >= len(part):
+                waiting += [part[::2], part[1::2]]
+            else:
+                self._add(part, np.delete(found, marks), np.diff(marks, prepend=-1, append=len(found)) - 1)
+        if closed:
+            index = np.fromiter((self.number[x] for w in closed for x in (w[:-1], w[-1:])), np.int64, 2 * len(closed))
+            self._add(closed, self._of(index), self.count[index].reshape(-1, 2).sum(1))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.number) > self.most_words:
@@ -96,11 +111,8 @@ class WordTokenizer:
         out = []
         for words in split:
             index = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            np.add.at(self.seen, index, 1)
-            count = self.count[index]
-            ends = np.cumsum(count)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self.ids[np.repeat(self.first[index] - ends + count, count) + np.arange(total)])
+            self.seen[index] += 1
+            out.append(self._of(index))
         return out
 
 

@@ -40,6 +40,14 @@ def test_forgotten_words_are_learned_again(monkeypatch):
         assert [x.tolist() for x in words.encode(part)] == [whole.encode(x, add_special_tokens=False).ids for x in part]
 
 
+def test_marks_after_every_character():
+    words, whole = packing.WordTokenizer(FILE), Tokenizer.from_file(FILE)
+    seen = [c for c in map(chr, range(33, 0x11000)) if c.isprintable()]
+    texts = [" ".join(f"ab{c}{end} {c}{end} x{c}y{end}" for c in seen[k:k + 50]) for k in range(0, len(seen), 50) for end in ".,"]
+    for text, found in zip(texts, words.encode(texts)):
+        assert found.tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_balanced_windows():
     sizes = [int(x) for x in np.random.default_rng(1).integers(1, 200, 120)]
     windows = packing.balance(sizes, 7)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,6 @@ from strata.llm.batches import id_and_text, slices
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters other than letters count as white space, A-Z as a-z.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 _CHUNK = 1 << 20
@@ -77,7 +75,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, probability, whether it is accepted)."""
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         raw, new = self.raw(text)
         p = _softmax(self.scale * raw)

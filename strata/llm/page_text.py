@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from strata.llm.batches import slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist defs desc metadata".split())
+#: What may stand in a page's head; anything else ends it.
+IN_HEAD = frozenset("title script style template noscript meta link base basefont bgsound".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Blocks that stand apart from their neighbours by an empty line.
 SPACED = HEADINGS | frozenset("p ul ol dl pre blockquote table figure fieldset".split())
@@ -29,7 +32,9 @@ IMPLIED_ENDS = {
     **{t: ({"tr", "td", "th", "thead", "tbody", "tfoot", "caption"}, {"table"}) for t in ("thead", "tbody", "tfoot")},
     "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, set()),
 }
-_HIDDEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\s*(?:!important\s*)?(?:;|$)", re.I)
+_HIDDEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!important\s*)?(?:;|$)", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\s*(?:!important\s*)?(?=;|$)", re.I)
+_NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -47,9 +52,17 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.counts: Counter[str] = Counter()
+
+    def _close(self, first: int) -> None:
+        """Close the open elements from this one on."""
+        self.counts.subtract(e.tag for e in self.open[first:])
+        del self.open[first:]
 
     def _end(self, tags: set[str] | frozenset[str], within: set[str]) -> None:
         """Close everything from the outermost open element of ``tags`` inside the nearest of ``within``."""
+        if not any(self.counts[t] for t in tags):
+            return
         cut = None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in within:
@@ -57,21 +70,22 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in tags:
                 cut = i
         if cut:
-            del self.open[cut:]
+            self._close(cut)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
         if tag in BLOCKS and tag not in ("option", "optgroup"):
             self._end({"p"}, {"td", "th", "li", "table", "button", "object"})
-        if tag in BLOCKS and self.open[-1].tag == "head":
-            self.open.pop()
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.counts[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -80,18 +94,32 @@ class TreeBuilder(HTMLParser):
         if tag == "br":
             self.handle_starttag("br", [])
             return
+        if not self.counts[tag]:
+            return
         bound = {"table"} if tag in CELLS | {"tr"} else {"td", "th"} if tag not in ("table", "thead", "tbody", "tfoot") else set()
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self._close(i)
                 return
             if self.open[i].tag in bound:
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` begins no section in HTML: it is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self._close(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
+def number(text: str | None, otherwise: int) -> int:
+    """The whole number that a text begins with."""
+    found = _NUMBER.match(text or "")
+    return int(found[1]) if found else otherwise
+
+
 def visible(element: Element) -> bool:
     given = element.attributes
     return not (element.tag in UNSEEN or "hidden" in given or _HIDDEN.search(given.get("style") or "")
@@ -103,7 +131,8 @@ class Lines:
 
     def __init__(self):
         self.done: list[str] = []
-        self.line, self.gap, self.lead = "", False, ""
+        self.line: list[str] = []
+        self.gap, self.lead = False, ""
 
     def write(self, text: str, preserved: bool = False) -> None:
         if preserved:
@@ -114,19 +143,36 @@ class Lines:
                 self._add(part)
             return
         text = _SPACE.sub(" ", text)
-        self._add(text.lstrip(" ") if not self.line or self.line.endswith(" ") else text)
+        self._add(text.lstrip(" ") if not self.line or self.line[-1].endswith(" ") else text)
 
     def _add(self, text: str) -> None:
-        self.line += text
+        if text:
+            self.line.append(text)
 
     def end(self, always: bool = False) -> None:
-        line = self.line.rstrip()
+        line = "".join(self.line).rstrip()
         if line or always:
             if self.gap and self.done:
                 self.done.append("")
             self.done.append((self.lead + line).rstrip())
             self.gap, self.lead = False, ""
-        self.line = ""
+        self.line = []
+
+
+class Table:
+    """Rows of cells of lines. A cell may reach into the rows below, whose cells then make room."""
+
+    def __init__(self):
+        self.rows: list[list[list[str]]] = []
+        self.taken: dict[int, int] = {}
+
+    def add(self, cell: list[str], columns: int, rows: int) -> None:
+        row, at = self.rows[-1], len(self.rows)
+        while self.taken.get(len(row), 0) >= at:
+            row.append([])
+        for column in range(len(row), len(row) + columns):
+            self.taken[column] = at + rows - 1
+        row += [cell, *([] for _ in range(columns - 1))]
 
 
 def _table_lines(rows: list[list[list[str]]]) -> list[str]:
@@ -144,19 +190,23 @@ def render(root: Element) -> str:
     """The visible text. Walks the tree with a stack of its own, so nesting may be as deep as it likes."""
     lines = Lines()
     outer: list[Lines] = []
-    tables: list[list[list[list[str]]]] = []
+    tables: list[Table] = []
     lists: list[int | None] = []
     preserved = 0
-    stack: list[tuple[Element | str, bool]] = [(root, False)]
+    stack: list[tuple[Element | str, bool, bool]] = [(root, False, True)]
     while stack:
-        node, leaving = stack.pop()
+        node, leaving, shown = stack.pop()
         if isinstance(node, str):
-            lines.write(node, preserved > 0)
+            if shown:
+                lines.write(node, preserved > 0)
             continue
         tag = node.tag
         if not leaving:
             if not visible(node):
                 continue
+            if found := _VISIBILITY.findall(node.attributes.get("style") or ""):
+                # Unlike other hidden elements, such a one may hold others that are seen.
+                shown = found[-1].lower() == "visible"
             if tag == "br":
                 lines.end(always=True)
                 continue
@@ -164,8 +214,7 @@ def render(root: Element) -> str:
                 lines.end()
                 lines.gap |= tag in SPACED and not (lists and tag in ("ul", "ol"))
             if tag in ("ul", "ol", "menu"):
-                start = node.attributes.get("start") or "1"
-                lists.append(int(start) if tag == "ol" and start.lstrip("-").isdecimal() else 1 if tag == "ol" else None)
+                lists.append(number(node.attributes.get("start"), 1) if tag == "ol" else None)
             elif tag == "li":
                 mark = "- "
                 if lists and lists[-1] is not None:
@@ -174,28 +223,27 @@ def render(root: Element) -> str:
             elif tag == "pre" or tag == "textarea":
                 preserved += 1
             elif tag == "table":
-                tables.append([])
+                tables.append(Table())
             elif tag == "tr" and tables:
-                tables[-1].append([])
+                tables[-1].rows.append([])
             elif tag in CELLS and tables:
-                if not tables[-1]:
-                    tables[-1].append([])
+                if not tables[-1].rows:
+                    tables[-1].rows.append([])
                 outer.append(lines)
                 lines = Lines()
             children = node.children
             if tag == "details" and "open" not in node.attributes:
                 children = [c for c in children if isinstance(c, Element) and c.tag == "summary"][:1]
-            stack.append((node, True))
-            stack.extend((c, False) for c in reversed(children))
+            stack.append((node, True, shown))
+            stack.extend((c, False, shown) for c in reversed(children))
             continue
         if tag in CELLS and tables:
             lines.end()
             cell, lines = lines.done, outer.pop()
-            tables[-1][-1].append(cell)
-            span = node.attributes.get("colspan") or "1"
-            tables[-1][-1].extend([] for _ in range(min(int(span), 1000) - 1 if span.isdecimal() else 0))
+            columns, rows = number(node.attributes.get("colspan"), 1), number(node.attributes.get("rowspan"), 1)
+            tables[-1].add(cell, min(max(columns, 1), 1000), rows if rows > 0 else 1 << 16)
         elif tag == "table":
-            rows = _table_lines(tables.pop())
+            rows = _table_lines(tables.pop().rows)
             lines.end()
             for row in rows:
                 lines.write(row, preserved=True)

@@ -54,3 +54,8 @@ def test_nothing_to_learn_from(spark):
     model = language.learn(empty)
     assert language.identify(spark.createDataFrame([(1, "abc")], "doc_id long, text string"), model).first().lang_pred == "und"
     assert language.identify(empty, model).count() == 0
+
+
+def test_numerals_are_no_letters():
+    model = language.train(["the cat sat", "le chat noir"] * 40, ["en", "fr"] * 40)
+    assert model.predict("½ ² ① 42 _")[0] == language.UNDETERMINED and model.predict("½ a")[0] in ("en", "fr")

@@ -1,4 +1,8 @@
+import time
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from strata.llm.page_text import extract_text, visible_text
 
@@ -34,3 +38,27 @@ def test_pages(spark):
     got = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
     assert [tuple(r) for r in got] == [(1, "a"), (2, ""), (2, ""), (None, "b")]
     assert extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
+@pytest.mark.parametrize("html, text", [
+    ("a<![foo bar]>b", "ab"), ("<![CDATA[x]]>y", "y"), ('<ol start="--5"><li>a</ol>', "1. a"), ('<ol start="-5"><li>a</ol>', "-5. a"),
+    ("<head><title>t</title>text<p>more", "text\n\nmore"), ("<head><my-app><div>all</div></my-app>", "all"), ("<svg><text>drawn</text></svg>", "drawn"),
+    ('<div style="visibility:hidden">no<b style="visibility: visible">yes</b>no</div>', "yes"), ('<i style="display:none"><b style="visibility:visible">no</b></i>', ""),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c</table>", "a  b\n   c"),
+])
+def test_markup_that_browsers_forgive(html, text):
+    assert visible_text(html) == text
+
+
+def test_deep_and_long_pages_take_linear_time():
+    began = time.perf_counter()
+    assert visible_text("<div>" * 20_000 + "x") == "x"
+    assert len(visible_text("<b>word</b> " * 100_000)) == 5 * 100_000 - 1
+    assert time.perf_counter() - began < 20
+
+
+@given(st.lists(st.sampled_from(["<", ">", "</", "<!", "<![", "]]>", "<!--", "-->", "<?", "&", "&#", "x", " ", "=", '"', "'", "--5", "table", "td", "tr", "li",
+                                 "ol start=", "td rowspan=", "p", "div", "head", "svg", "script", "style", "textarea", "pre", "details", "/"]), max_size=40))
+@settings(max_examples=400, deadline=None)
+def test_random_markup_never_fails(parts):
+    visible_text("".join(parts))

@@ -255,20 +255,22 @@ def table_written_event(update_id: str, flow_name: str, rows: int, at: datetime,
     """One ``flow_progress`` event recording that a run wrote ``rows`` rows to a table."""
     details = '{"flow_progress": {"status": "COMPLETED", "metrics": {"num_output_rows": %d}}}' % rows
     return spark.createDataFrame(
-        [(f"{update_id}-{flow_name}", at, (pipeline_id, pipeline_name, update_id, flow_name),
+        [(f"{update_id}-written-{flow_name}", at, (pipeline_id, pipeline_name, update_id, flow_name),
           "flow_progress", "INFO", f"Flow '{flow_name}' is COMPLETED.", details)],
         "id string, timestamp timestamp, origin struct<pipeline_id string, pipeline_name string, "
         "update_id string, flow_name string>, event_type string, level string, message string, details string")
 
 
 def flow_events(counts: DataFrame, output_rows: DataFrame, update_id: str, at: datetime,
-                pipeline_id: str = "strata", pipeline_name: str = "strata_retail") -> DataFrame:
+                pipeline_id: str = "strata", pipeline_name: str = "strata_retail", kind: str = "rules",
+                status: str = "COMPLETED") -> DataFrame:
     """Event-log rows recording a run's rule counters, one ``flow_progress`` event per dataset.
 
     ``counts`` has ``dataset, rule_name, passed_records, failed_records``; ``output_rows`` has
-    ``dataset, num_output_rows`` (rows each dataset kept) and may have ``progress``, a text that
+    ``dataset, num_output_rows`` (rows each dataset kept) and may have ``dropped_records`` and ``progress``, a text that
     says how far the run came. The details document has the
-    runtime's shape: status, ``metrics.num_output_rows`` and ``data_quality.expectations``.
+    runtime's shape: status, ``metrics.num_output_rows`` and ``data_quality.expectations``. ``kind`` tells
+    several events of one dataset and run apart by their ids.
     """
     entries = counts.select(
         "dataset",
@@ -279,21 +281,22 @@ def flow_events(counts: DataFrame, output_rows: DataFrame, update_id: str, at: d
     per_dataset = (entries.groupBy("dataset").agg(F.collect_list("e").alias("expectations"))
                    .join(output_rows, "dataset", "left"))
     progress = [F.col("progress")] if "progress" in output_rows.columns else []
+    # Unless given, it follows from any rule, as every rule counts all input rows.
+    dropped = F.col("dropped_records") if "dropped_records" in output_rows.columns else F.expr(
+        "expectations[0].passed_records + expectations[0].failed_records - num_output_rows")
     details = F.to_json(F.struct(F.struct(
-        F.lit("COMPLETED").alias("status"),
+        F.lit(status).alias("status"),
         F.struct(F.col("num_output_rows").cast("bigint").alias("num_output_rows"), *progress).alias("metrics"),
-        # Every rule counts all input rows, so any of them tells how many came in.
-        F.struct(F.expr("expectations[0].passed_records + expectations[0].failed_records - num_output_rows")
-                 .alias("dropped_records"),
+        F.struct(dropped.alias("dropped_records"),
                  F.col("expectations").alias("expectations")).alias("data_quality"),
     ).alias("flow_progress")))
     return per_dataset.select(
-        F.concat(F.lit(update_id + "-"), F.col("dataset")).alias("id"),
+        F.concat(F.lit(f"{update_id}-{kind}-"), F.col("dataset")).alias("id"),
         F.lit(at).cast("timestamp").alias("timestamp"),
         F.struct(F.lit(pipeline_id).alias("pipeline_id"), F.lit(pipeline_name).alias("pipeline_name"),
                  F.lit(update_id).alias("update_id"), F.col("dataset").alias("flow_name")).alias("origin"),
-        F.lit("flow_progress").alias("event_type"), F.lit("INFO").alias("level"),
-        F.concat(F.lit("Flow '"), F.col("dataset"), F.lit("' is COMPLETED.")).alias("message"),
+        F.lit("flow_progress").alias("event_type"), F.lit("INFO" if status == "COMPLETED" else "ERROR").alias("level"),
+        F.concat(F.lit("Flow '"), F.col("dataset"), F.lit(f"' is {status}.")).alias("message"),
         details.alias("details"))
 
 

@@ -62,10 +62,10 @@ class JobRun:
         return catalog.materialize_table(df, self.table(name), quality, comment,
                                          partition_by=partition_by)
 
-    def log_counters(self, counts: DataFrame, output_rows: DataFrame) -> None:
-        """Append this run's per-rule counters to the event log, one event per dataset."""
+    def log_counters(self, counts: DataFrame, output_rows: DataFrame, kind: str = "rules", status: str = "COMPLETED") -> None:
+        """Append this run's per-rule counters to the event log, one event per dataset and ``kind``."""
         now = datetime.now(timezone.utc)
-        events = run_log.flow_events(counts, output_rows, self.update_id, now)
+        events = run_log.flow_events(counts, output_rows, self.update_id, now, kind=kind, status=status)
         run_log.append_events(events, self.log_path)
 
     def log_table_written(self, name: str, rows: int) -> None:

@@ -263,6 +263,12 @@ def run_integrity_checks(run: JobRun, invoices: DataFrame, customers: DataFrame,
     is violated. The checks' own rows are intermediate and are not stored."""
     fail_rules = select_rules(rules, None, (FAIL,))
     rows = [r.asDict() for r in checks.integrity_checks(invoices, customers, fail_rules).collect()]
+    log_check_rows(run, rows)
+    return rows
+
+
+def log_check_rows(run: JobRun, rows: list[dict]) -> None:
+    """Append the counters of the integrity checks' rules to the run's event log."""
     counts = run.spark.createDataFrame(
         [dict(dataset=r["dataset"], rule_name=r["rule_name"], action=FAIL,
               passed_records=r["passed_records"], failed_records=r["failed_records"]) for r in rows],
@@ -270,8 +276,7 @@ def run_integrity_checks(run: JobRun, invoices: DataFrame, customers: DataFrame,
     sizes = run.spark.createDataFrame(
         sorted({(r["dataset"], r["passed_records"] + r["failed_records"]) for r in rows}),
         "dataset string, num_output_rows bigint")
-    run.log_counters(counts, sizes)
-    return rows
+    run.log_counters(counts, sizes, kind="checks")
 
 
 def integrity_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ class WordTokenizer:
     #: Beyond so many known words the rarer half is forgotten.
     most_words = 500_000
     #: At most so many are remembered from one task to the next.
-    lasting_words = 120_000
+    lasting_words = 250_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -106,7 +106,7 @@ class WordTokenizer:
             # The tokenizer ignores case. Special tokens and combining accents are looked at before that.
             split.append((data if b"<|" in data or b"\xcc" in data or b"\xcd" in data else data.lower()).split())
         number = self.number
-        if new := {w for words in split for w in words if w not in number}:
+        if new := set().union(*split).difference(number):
             self._learn(new)
         out = []
         for words in split:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -30,8 +32,11 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = b";"
-        self.mark_id, = self._ids(self.mark.decode())
+        self.mark = ";"
+        self.mark_id, = self._ids(self.mark)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
         self._start()
 
     def _start(self) -> None:
@@ -78,42 +83,56 @@ class WordTokenizer:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
+        """Ask for new words, very many in one text, and remember their ids."""
         # ASCII letters and a closing mark are tokens of their own, so such words are put together from the two.
-        closed = [w for w in words if w[-1] in b".," and w[:-1].isalpha()]
-        new = {w for w in words.difference(closed).union([w[:-1] for w in closed], [b".", b","] if closed else []) if w not in self.number}
-        # Many words are asked for in one text, parted by a mark. Those that hold it are asked for in ever smaller parts.
-        plain, special = [w for w in new if b"<|" not in w], [[w] for w in new if b"<|" in w]
-        waiting = [*special, *(plain[start:start + 8192] for start in range(0, len(plain), 8192))]
+        closed = [w for w in words if w[-1:] in (b".", b",") and w[:-1].isalpha()]
+        new = {w for w in set(words).difference(closed).union([w[:-1] for w in closed], [b".", b","] if closed else []) if w not in self.number}
+        special = [w for w in new if b"<|" in w]
+        letters = [w for w in new if w.decode().isalpha()]
+        others = list(new.difference(special, letters))
+        # A run of letters ends with a token that closes it. Other words are parted by a mark.
+        waiting = [(letters[k:k + 8192], " ") for k in range(0, len(letters), 8192)]
+        waiting += [(others[k:k + 8192], f" {self.mark} ") for k in range(0, len(others), 8192)] + [([w], "") for w in special]
         while waiting:
-            part = waiting.pop()
-            found = self._ids(f" {self.mark.decode()} ".join([w.decode() for w in part]))
-            marks = np.flatnonzero(found == self.mark_id) if len(part) > 1 else np.empty(0, np.int64)
-            if len(marks) >= len(part):
-                waiting += [part[::2], part[1::2]]
+            part, between = waiting.pop()
+            found = self._ids(between.join([w.decode() for w in part]))
+            if len(part) == 1:
+                ends, counts = np.empty(0, np.int64), np.array([len(found)])
+            elif between == " ":
+                ends = np.flatnonzero(self.closing[found])
+                counts = np.diff(ends, prepend=-1)
             else:
-                self._add(part, np.delete(found, marks), np.diff(marks, prepend=-1, append=len(found)) - 1)
+                ends = np.flatnonzero(found == self.mark_id)
+                counts = np.diff(ends, prepend=-1, append=len(found)) - 1
+            if len(counts) == len(part):
+                self._add(part, found if between == " " else np.delete(found, ends), counts)
+            else:
+                # A letter that becomes a letter and an accent, or a word with the mark: it is found by halving.
+                waiting += [(part[::2], between), (part[1::2], between)]
         if closed:
             index = np.fromiter((self.number[x] for w in closed for x in (w[:-1], w[-1:])), np.int64, 2 * len(closed))
             self._add(closed, self._of(index), self.count[index].reshape(-1, 2).sum(1))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. Words are split and told apart by Arrow, so only different ones reach Python."""
         if len(self.number) > self.most_words:
             self.forget(self.most_words // 2)
-        split = []
-        for text in texts:
-            data = text.encode()
-            # The tokenizer ignores case. Special tokens and combining accents are looked at before that.
-            split.append((data if b"<|" in data or b"\xcc" in data or b"\xcd" in data else data.lower()).split())
-        number = self.number
-        if new := set().union(*split).difference(number):
-            self._learn(new)
-        out = []
-        for words in split:
-            index = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-            self.seen[index] += 1
-            out.append(self._of(index))
-        return out
+        # The tokenizer ignores case. Special tokens and combining accents are looked at before that.
+        as_is = pc.match_substring_regex(texts, r"<\||[\x{0300}-\x{037F}]")
+        split = pc.ascii_split_whitespace(pc.if_else(as_is, texts, pc.ascii_lower(texts)))
+        words = split.flatten().dictionary_encode()
+        known = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.number.get, known, repeat(-1)), np.int64, len(known))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            self._learn(known[new].tolist())
+            numbers[new] = np.fromiter(map(self.number.__getitem__, known[new]), np.int64, len(new))
+        self.seen[numbers] += 1
+        index = numbers[words.indices.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(self.count[index], dtype=np.int64)])
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        return np.split(self._of(index), ends[bounds[1:-1]]) if len(texts) else []
 
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
@@ -226,8 +245,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int =
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
 
-        for batch in slices(batches, 256):
-            found = words.encode([x or "" for x in batch["text"].to_pylist()])
+        for batch in slices(batches, 512):
+            found = words.encode(batch["text"].fill_null(""))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), found):
                 held[number] = doc_id, np.append(ids, np.uint32(end_id))
                 size = len(ids) + 1

@@ -2,6 +2,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from strata.llm import packing
@@ -37,14 +38,14 @@ def test_forgotten_words_are_learned_again(monkeypatch):
     texts = [r[1] or "" for r in documents()] * 2
     for k in range(0, len(texts), 5):
         part = texts[k:k + 5]
-        assert [x.tolist() for x in words.encode(part)] == [whole.encode(x, add_special_tokens=False).ids for x in part]
+        assert [x.tolist() for x in words.encode(pa.array(part))] == [whole.encode(x, add_special_tokens=False).ids for x in part]
 
 
 def test_marks_after_every_character():
     words, whole = packing.WordTokenizer(FILE), Tokenizer.from_file(FILE)
     seen = [c for c in map(chr, range(33, 0x11000)) if c.isprintable()]
     texts = [" ".join(f"ab{c}{end} {c}{end} x{c}y{end}" for c in seen[k:k + 50]) for k in range(0, len(seen), 50) for end in ".,"]
-    for text, found in zip(texts, words.encode(texts)):
+    for text, found in zip(texts, words.encode(pa.array(texts))):
         assert found.tolist() == whole.encode(text, add_special_tokens=False).ids
 
 

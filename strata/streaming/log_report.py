@@ -58,7 +58,7 @@ def start_latest_run_stream(log_stream: DataFrame, runs_path: str, checkpoint: s
                       F.sum(F.size("entries")).alias("records"),
                       F.sum(F.size(failing)).alias("failed"),
                       # Names of failing counters of one run: bounded by its rule count.
-                      F.flatten(F.collect_list(F.transform(failing, lambda e: e["name"]))).alias("failed_rules")))
+                      F.flatten(F.collect_list(F.array_compact(F.transform(failing, lambda e: e["name"])))).alias("failed_rules")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_writes(batch, runs_path, batch_id)

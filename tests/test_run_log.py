@@ -138,3 +138,19 @@ def test_written_table_event_reads_back(spark, scratch):
     row = run_log.table_publish_history(run_log.read_event_log(spark, path), "gold").first()
     assert (row["update_id"], row["run_state"], row["published"], row["published_rows"]) == (
         "run-x", "COMPLETED", True, 12)
+
+
+def test_a_failing_rule_without_a_name_reports_alike_when_streamed(spark, scratch):
+    from strata.streaming import log_report
+    from strata.streaming.runner import run_available
+
+    rules = '[{"dataset": "TEST_x", "failed_records": 2}, {"name": "g", "dataset": "TEST_x", "failed_records": 1e1}]'
+    spark.range(1).selectExpr(
+        "'e' id", "timestamp'2022-01-01' timestamp", "named_struct('pipeline_id', 'p', 'pipeline_name', 'p', 'update_id', 'u', 'flow_name', 'f') origin",
+        "'flow_progress' event_type", "'INFO' level", "'' message",
+        f"""'{{"flow_progress": {{"metrics": {{"num_output_rows": 1}}, "data_quality": {{"expectations": {rules}}}}}}}' details""").write.parquet(f"{scratch}/log")
+    log = run_log.read_event_log(spark, f"{scratch}/log")
+    run_available(log_report.start_latest_run_stream(spark.readStream.schema(log.schema).parquet(f"{scratch}/log"), f"{scratch}/runs", f"{scratch}/cp"))
+    streamed = log_report.read_latest_run_report(spark, f"{scratch}/runs").first()
+    batch = run_log.expectation_failure_gate(log).first()
+    assert streamed.failed_rules == batch.failed_rules == ["g"] and (streamed.records, streamed.verdict) == (batch.records, batch.verdict) == (2, "failed")

@@ -16,6 +16,8 @@ from strata.llm.batches import slices
 
 #: A skippable frame with this number holds an archive's dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
+#: How much of a page serves to build the dictionary.
+SAMPLE_BYTES = 1 << 15
 #: An empty skippable frame, which readers pass over. It ends each record in the file.
 EMPTY_FRAME = "P*M\x18\0\0\0\0"
 _DATE = "1970-01-01T00:00:00Z"
@@ -86,29 +88,28 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest id
     stays; ``refers_to`` of the others names it. Payloads meet as digests only, counted before the
-    shuffle, and what is found returns to the pages by page id, so a payload that very many pages
-    share burdens no single task."""
+    shuffle, and what is found returns to the pages by page id and digest, so a payload that very
+    many pages share burdens no single task. Rows that share an id keep what each of them holds;
+    equal rows with the largest id all stay."""
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    large = pages.where(F.length("payload") >= least_bytes).select("page_id", F.sha1("payload").alias("digest"))
+                         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")).withColumn("digest", F.sha1("payload"))
+    large = pages.where(F.length("payload") >= least_bytes).select("page_id", "digest")
     kept = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
-    revisits = large.join(kept, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(revisits, "page_id", "left").withColumn("digest", F.sha1("payload"))
+    revisits = large.join(kept, "digest").where("page_id < refers_to").distinct()
+    return pages.join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, folder: str, sample_rows: int = 1000, least_bytes: int = 1000) -> None:
     """Write ``pages`` (``page_id, url, html``) as compressed archives into the new folder ``folder``.
 
-    About ``sample_rows`` records train the dictionary. Every task writes one archive: a skippable
+    The first :data:`SAMPLE_BYTES` of about ``sample_rows`` pages train the dictionary. Every task writes one archive: a skippable
     frame with the dictionary, then a frame per record. Spark's text writer puts the frames in
     place, so archives appear whole or not at all, in any file system that Spark writes to. A null
     ``html`` is an empty payload; no pages give archives without records."""
     share = min(1.0, sample_rows / max(1, pages.count()))
-    shown = pages.select("page_id", "url", "html").sample(share, seed=3).limit(2 * sample_rows).collect()
-    samples = []
-    for r in shown:
-        payload = (r["html"] or "").encode()[:1 << 17]
-        samples.append(record(r["page_id"], r["url"], payload, hashlib.sha1(payload).hexdigest(), None))
+    start = F.substring(F.coalesce(F.col("html").cast("binary"), F.lit(b"")), 1, SAMPLE_BYTES).alias("start")
+    shown = pages.sample(share, seed=3).limit(2 * sample_rows).select("page_id", F.left(F.col("url").cast("string"), F.lit(SAMPLE_BYTES)).alias("url"), start)
+    samples = [record(r["page_id"], r["url"], bytes(r["start"]), hashlib.sha1(r["start"]).hexdigest(), None) for r in shown.collect()]
     dictionary = build_dictionary(samples)
     shared = pages.sparkSession.sparkContext.broadcast(dictionary)
 

@@ -44,3 +44,13 @@ def test_archives_start_with_their_dictionary(spark, scratch):
 
 def test_no_pages(spark, scratch):
     assert warc.archived(spark.createDataFrame([], SCHEMA), scratch).count() == 0
+
+
+def test_pages_that_share_an_id_keep_their_payloads(spark, scratch):
+    copied, other = "c" * 1200, "o" * 1500
+    rows = [(1, None, copied), (1, None, other), (2, None, copied), (2, None, copied), (None, None, copied), (None, None, None)]
+    got = warc.archived(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch).collect()
+    found = [(r.page_id, r.record_type, r.refers_to, None if r.payload is None else r.payload.decode()) for r in got]
+    assert sorted(found, key=repr) == sorted([
+        (1, "revisit", 2, None), (1, "response", None, other), (2, "response", None, copied), (2, "response", None, copied),
+        (None, "response", None, copied), (None, "response", None, "")], key=repr)

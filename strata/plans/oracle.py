@@ -36,6 +36,9 @@ def reference_sql() -> dict[str, str]:
         "sales_by_customer": retail_sql.SALES_PER_CUSTOMER,
         "country_spellings": retail_sql.SPELLINGS_PER_COUNTRY,
         "landing_reconciliation": retail_sql.FILES_LISTED_AND_LOADED,
+        "returned_goods": retail_sql.RETURNS_PER_CUSTOMER_AND_PRODUCT,
+        "resent_invoice_files": retail_sql.FIRST_DELIVERY_PER_FILE,
+        "apply_changed_rules": retail_sql.SALES_UNDER_AUDITED_RULES,
         "rule_failure_streaks": reports_sql.FAILURE_SERIES_PER_RULE,
         "latest_event_time": reports_sql.NEWEST_RUN_EVENT_TIME,
         "latest_update_filter": reports_sql.LATEST_RUN_EVENTS,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators import audits, checks, columns, conform, expectations, quarantine, sales
+from strata.operators import audits, checks, columns, conform, expectations, quarantine, returns, sales
 from strata.operators.expectations import (
     CUSTOMER_SILVER, DROP, FAIL, INVOICES_SILVER, WARN, Rule, select_rules)
 from strata.plans.context import JobRun, output_rows
@@ -164,6 +164,11 @@ def approx_distinct_invoice_keys(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_distinct_invoice_keys(invoices)
 
 
+def returned_goods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer and product the returns that the clean table drops, and those never bought before."""
+    return returns.returned_goods(conform_invoices_rows(spark, folder))
+
+
 # ---------------------------------------------------------------- queries: rules
 
 def _row_rules(spark: SparkSession, folder: str, actions=(DROP, WARN)) -> list[Rule]:
@@ -306,11 +311,10 @@ def audit_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_row_count(sales.daily_sales(invoices, GOLD_YEAR, GOLD_COUNTRY))
 
 
-def integration_test_run(spark: SparkSession, folder: str, expected_gold_rows: int = 2) -> DataFrame:
-    """Test run: the raw rows stand in for bronze, the unchanged clean and gold logic runs on
-    them, and the seven audit constraints are evaluated, logged, and decide the run state."""
-    run = JobRun.fresh(spark, "integration-test")
-    rules = rules_of(spark, folder)
+def run_integration_test(run: JobRun, folder: str, constraints: list[audits.Constraint]) -> list[dict]:
+    """Run the unchanged clean and gold logic on the raw rows, judge the audit constraints, and log their
+    counters and the run's state. Returns a row per constraint."""
+    spark, rules = run.spark, rules_of(run.spark, folder)
     customers = publish_customers_silver(run, customers_bronze(spark, folder), rules)
     invoices = publish_invoices_silver(run, invoices_bronze(spark, folder), rules)
     gold = publish_gold(run, invoices)
@@ -320,8 +324,7 @@ def integration_test_run(spark: SparkSession, folder: str, expected_gold_rows: i
         "TEST_invoice_silver": audits.audit_invoices(invoices),
         "TEST_uk_aggregation": audits.audit_row_count(gold)}
     audit_sets = {name: catalog.temporary_dataset(df, f"{run.schema}_{name}") for name, df in audit_sets.items()}
-    results = audits.evaluate_constraints(audit_sets, audits.integration_constraints(expected_gold_rows))
-    rows = [r.asDict() for r in results.collect()]
+    rows = [r.asDict() for r in audits.evaluate_constraints(audit_sets, constraints).collect()]
     counts = spark.createDataFrame(
         [dict(dataset=r["dataset"], rule_name=r["rule_name"], action=FAIL,
               passed_records=int(r["passed"]), failed_records=int(not r["passed"])) for r in rows],
@@ -329,6 +332,12 @@ def integration_test_run(spark: SparkSession, folder: str, expected_gold_rows: i
     sizes = counts.groupBy("dataset").agg(F.lit(1).cast("bigint").alias("num_output_rows"))
     run.log_counters(counts, sizes)
     run.log_state("COMPLETED" if all(r["passed"] for r in rows) else "FAILED")
+    return rows
+
+
+def integration_test_run(spark: SparkSession, folder: str, expected_gold_rows: int = 2) -> DataFrame:
+    """Test run: the raw rows stand in for bronze, and seven audit constraints decide the run's state."""
+    rows = run_integration_test(JobRun.fresh(spark, "integration-test"), folder, audits.integration_constraints(expected_gold_rows))
     return spark.createDataFrame(rows, "dataset string, rule_name string, value bigint, passed boolean")
 
 

@@ -240,3 +240,35 @@ SELECT feed, file_name, arrival_time, first_load_time, coalesce(n, 0) AS rows, c
             WHEN n IS NULL THEN 'missing' WHEN header_only THEN 'unexpected'
             WHEN times > 1 THEN 'repeated' ELSE 'loaded' END AS state
 FROM landing_files FULL JOIN loaded USING (feed, file_name)"""
+
+RETURNS_PER_CUSTOMER_AND_PRODUCT = CLEAN_TABLES + """
+, known AS (SELECT *, greatest(quantity, 0) AS bought, greatest(-quantity, 0) AS returned FROM conformed_invoices
+            WHERE invoice_no IS NOT NULL AND customer_id IS NOT NULL AND stock_code IS NOT NULL
+              AND invoice_date IS NOT NULL AND quantity IS NOT NULL),
+running AS (SELECT *, sum(returned - bought) OVER (PARTITION BY customer_id, stock_code ORDER BY invoice_date
+                                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS short FROM known)
+SELECT customer_id, stock_code, CAST(sum(bought) AS BIGINT) AS bought_units, CAST(sum(returned) AS BIGINT) AS returned_units,
+       round(sum(returned * unit_price) FILTER (WHERE quantity < 0), 2) AS returned_sales,
+       CAST(greatest(max(short), 0) AS BIGINT) AS unmatched_units
+FROM running GROUP BY customer_id, stock_code HAVING min(quantity) < 0"""
+
+FIRST_DELIVERY_PER_FILE = CLEAN_TABLES + """
+, contents AS (
+    SELECT source_file, min(load_time) AS loaded, count(*) AS lines,
+           list_sort(list(DISTINCT {'a': InvoiceNo, 'b': StockCode, 'c': Description, 'd': Quantity, 'e': InvoiceDate,
+                                    'f': UnitPrice, 'g': CustomerID, 'h': Country})) AS content
+    FROM invoices_bronze GROUP BY source_file),
+first_ones AS (SELECT *, first_value(source_file) OVER (PARTITION BY content ORDER BY loaded, source_file) AS original_file
+               FROM contents),
+clean AS (SELECT source_file, round(sum(quantity * unit_price), 2) AS clean_sales FROM invoice_checks
+          WHERE r_invoice_no_not_null_and_number AND r_customer_id_not_null AND "r_quantity_non-negative" GROUP BY source_file)
+SELECT source_file, original_file, source_file <> original_file AS resent, lines, clean_sales
+FROM first_ones LEFT JOIN clean USING (source_file)"""
+
+SALES_UNDER_AUDITED_RULES = CLEAN_TABLES + """
+, lines_judged AS (
+    SELECT *, regexp_full_match(invoice_no, '\\s*[+-]?[0-9]+\\s*') AND TRY_CAST(trim(invoice_no) AS INTEGER) IS NOT NULL
+              AND quantity >= 1 AS stays FROM invoices_silver WHERE invoice_date IS NOT NULL)
+SELECT country, invoice_date, count(*) AS old_lines, round(sum(quantity * unit_price), 2) AS old_sales,
+       count(*) FILTER (WHERE stays) AS new_lines, round(sum(quantity * unit_price) FILTER (WHERE stays), 2) AS new_sales
+FROM lines_judged GROUP BY country, invoice_date"""

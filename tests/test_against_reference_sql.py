@@ -3,7 +3,7 @@ and on the copy of the tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from strata.plans import reports, retail
+from strata.plans import reports, resent, retail, rule_changes
 from strata.plans.oracle import reference_sql
 from tests import compare
 
@@ -37,6 +37,9 @@ JOBS = {
     "sales_by_customer": retail.sales_by_customer,
     "country_spellings": retail.country_spellings,
     "landing_reconciliation": retail.landing_reconciliation,
+    "returned_goods": retail.returned_goods,
+    "resent_invoice_files": resent.resent_invoice_files,
+    "apply_changed_rules": rule_changes.apply_changed_rules,
     "rule_failure_streaks": reports.rule_failure_streaks,
     "latest_event_time": reports.latest_event_time,
     "latest_update_filter": reports.latest_update_filter,

@@ -249,6 +249,21 @@ def rule_failure_streaks(log: DataFrame) -> DataFrame:
         F.col("first.at").alias("failing_since"), "failed_runs", "fixed_update_id")
 
 
+def batch_progress(log: DataFrame) -> DataFrame:
+    """What each logged batch added to each table, and the newest state of the run that logged it."""
+    doc = parse_details(F.col("details"))
+    events = run_events(log).select("id", "timestamp", F.col("origin.update_id").alias("update_id"),
+                                    F.col("origin.flow_name").alias("dataset"), "event_type", doc.alias("doc"))
+    state = F.max(F.struct("timestamp", "id", json_text(F.col("doc"), "$.update_progress.state").alias("state")))["state"]
+    states = events.where("event_type = 'update_progress'").groupBy("update_id").agg(state.alias("run_state"))
+    metrics = "$.flow_progress.metrics"
+    return events.select(
+        "update_id", "dataset", json_count(F.col("doc"), f"{metrics}.batch").alias("batch"),
+        json_count(F.col("doc"), f"{metrics}.num_output_rows").alias("output_rows"),
+        json_count(F.col("doc"), "$.flow_progress.data_quality.dropped_records").alias("dropped_rows")).where(
+        "batch IS NOT NULL").join(states, "update_id", "left")
+
+
 def table_written_event(update_id: str, flow_name: str, rows: int, at: datetime,
                         spark: SparkSession, pipeline_id: str = "strata",
                         pipeline_name: str = "strata_retail") -> DataFrame:
@@ -267,8 +282,9 @@ def flow_events(counts: DataFrame, output_rows: DataFrame, update_id: str, at: d
     """Event-log rows recording a run's rule counters, one ``flow_progress`` event per dataset.
 
     ``counts`` has ``dataset, rule_name, passed_records, failed_records``; ``output_rows`` has
-    ``dataset, num_output_rows`` (rows each dataset kept) and may have ``dropped_records`` and ``progress``, a text that
-    says how far the run came. The details document has the
+    ``dataset, num_output_rows`` (rows each dataset kept) and may have ``dropped_records``, ``progress``, a text that
+    says how far the run came, and ``batch``, a number. A dataset without rules has a row in ``counts`` whose
+    ``rule_name`` is NULL. The details document has the
     runtime's shape: status, ``metrics.num_output_rows`` and ``data_quality.expectations``. ``kind`` tells
     several events of one dataset and run apart by their ids.
     """
@@ -278,9 +294,9 @@ def flow_events(counts: DataFrame, output_rows: DataFrame, update_id: str, at: d
                  F.col("passed_records").cast("bigint").alias("passed_records"),
                  F.col("failed_records").cast("bigint").alias("failed_records")).alias("e"))
     # One list per dataset, holding one entry per rule of that dataset.
-    per_dataset = (entries.groupBy("dataset").agg(F.collect_list("e").alias("expectations"))
+    per_dataset = (entries.groupBy("dataset").agg(F.collect_list(F.when(F.col("e.name").isNotNull(), F.col("e"))).alias("expectations"))
                    .join(output_rows, "dataset", "left"))
-    progress = [F.col("progress")] if "progress" in output_rows.columns else []
+    progress = [F.col(name) for name in ("progress", "batch") if name in output_rows.columns]
     # Unless given, it follows from any rule, as every rule counts all input rows.
     dropped = F.col("dropped_records") if "dropped_records" in output_rows.columns else F.expr(
         "expectations[0].passed_records + expectations[0].failed_records - num_output_rows")
@@ -302,10 +318,10 @@ def flow_events(counts: DataFrame, output_rows: DataFrame, update_id: str, at: d
 
 def run_state_event(update_id: str, state: str, at: datetime, spark: SparkSession,
                     pipeline_id: str = "strata", pipeline_name: str = "strata_retail") -> DataFrame:
-    """One ``update_progress`` event recording a run's final state (COMPLETED or FAILED)."""
+    """One ``update_progress`` event recording a run's state (RUNNING, COMPLETED or FAILED)."""
     return spark.createDataFrame(
-        [(f"{update_id}-state", at, (pipeline_id, pipeline_name, update_id, None), "update_progress",
-          "INFO" if state == "COMPLETED" else "ERROR", f"Update {update_id} is {state}.",
+        [(f"{update_id}-state-{state.lower()}", at, (pipeline_id, pipeline_name, update_id, None), "update_progress",
+          "ERROR" if state == "FAILED" else "INFO", f"Update {update_id} is {state}.",
           '{"update_progress": {"state": "%s"}}' % state)],
         "id string, timestamp timestamp, origin struct<pipeline_id string, pipeline_name string, "
         "update_id string, flow_name string>, event_type string, level string, message string, details string")

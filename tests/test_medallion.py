@@ -6,7 +6,8 @@ import pytest
 
 from strata import report
 from strata.operators import run_log
-from strata.operators.expectations import DEFAULT_RULES, FAIL, INVOICES_SILVER, WARN, Rule
+from strata.operators.expectations import DEFAULT_RULES, FAIL, INVOICES_SILVER, WARN, ExpectationFailure, Rule
+from strata.plans.batched import BatchedRun
 from strata.plans.medallion import RetailJob
 from strata.plans.retail import GOLD_TABLE
 
@@ -94,3 +95,33 @@ def test_report_command(spark, scratch, capsys, details, status, printed):
         "*", "'INFO' level", "'' message", f"'{details}' details").write.parquet(f"{scratch}/log")
     assert report.report(spark, f"{scratch}/log") == status
     assert printed in capsys.readouterr().out
+
+
+def test_batches_are_logged_while_the_run_works(spark, scratch, landing):
+    first = BatchedRun(RetailJob(spark, landing, f"{scratch}/state", ROW_RULES))
+    assert first.take_batch() == 1
+    land(landing, "invoices", "b.csv", sale(3), sale(4), sale(5, -2))
+    first.job.ingest()  # stored, but killed before it could be cleaned and logged
+    job = RetailJob(spark, landing, f"{scratch}/state", ROW_RULES)
+    second = BatchedRun(job)
+    assert second.take_batch() == 2 and second.take_batch() == 3
+    before_end = {(r.update_id, r.run_state) for r in run_log.batch_progress(second.run.event_log()).collect()}
+    assert before_end == {(first.run.update_id, "RUNNING"), (second.run.update_id, "RUNNING")}
+    assert second.finish().run_state == "COMPLETED"
+    job.run()  # finds nothing that is not logged yet
+    log = run_log.read_event_log(spark, job.log_path)
+    assert log.count() == log.select("id").distinct().count()
+    found = {(r.batch, r.dataset): (r.output_rows, r.dropped_rows) for r in run_log.batch_progress(log).collect()}
+    assert [found[b, "invoices_bronze"] for b in (1, 2, 3)] == [(3, 0), (3, 0), (0, 0)]
+    assert [found[b, "invoices_silver"] for b in (1, 2, 3)] == [(1, 2), (2, 1), (0, 0)]
+    assert [found[b, "customer_silver"] for b in (1, 2, 3)] == [(2, 0), (0, 0), (0, 0)]
+    assert job.clean_table(INVOICES_SILVER).count() == 3
+    assert run_log.batch_progress(log).count() == len(found) == 12
+
+
+def test_a_run_ends_with_rows_that_break_a_fail_rule(spark, scratch, landing):
+    job = RetailJob(spark, landing, f"{scratch}/state", [Rule(INVOICES_SILVER, "sold", "quantity > 0", FAIL)])
+    run = BatchedRun(job)
+    with pytest.raises(ExpectationFailure, match="sold"):
+        run.take_batch()
+    assert job.clean_table(INVOICES_SILVER).count() == 0

@@ -17,6 +17,8 @@ from strata.llm.batches import id_and_text, slices
 
 _NO_SYMBOL = bytes(b for b in range(256) if b not in b"#*$%&|<>")
 _NO_LEAD = bytes(b for b in range(256) if 128 <= b < 192)
+#: All but the first bytes of characters below U+0800. Scripts that write no spaces between words lie above.
+_NO_SPACED = bytes(b for b in range(256) if 128 <= b < 192 or b >= 224)
 
 
 class Text:
@@ -37,6 +39,11 @@ class Text:
     def word_chars(self) -> int:
         return len(b"".join(self.words).translate(None, _NO_LEAD))
 
+    @cached_property
+    def spaced_chars(self) -> int:
+        """Characters in words of scripts that part words with spaces."""
+        return len(b"".join(self.words).translate(None, _NO_SPACED))
+
     @cached_property
     def symbols(self) -> int:
         return len(self.data.translate(None, _NO_SYMBOL))
@@ -88,7 +95,7 @@ _ENDS = tuple(b".!?:;\"')|" [i:i + 1] for i in range(9))
 #: What running text does not do: the limits leave room for tables, lists and code.
 RULES = (
     Rule("symbols", lambda t: t.symbols > 0.3 * len(t.words)),
-    Rule("word length", lambda t: not 2 <= _share(t.word_chars, len(t.words)) <= 20),
+    Rule("word length", lambda t: t.word_chars < 2 * len(t.words) or (t.word_chars > 20 * len(t.words) and t.spaced_chars > 20 * len(t.words))),
     Rule("repeated lines", lambda t: t.repeated_lines > 0.5 * len(t.lines)),
     Rule("links", lambda t: len(_URL.findall(t.data)) > 0.2 * len(t.words)),
     Rule("words with letters", lambda t: sum(map(bytes.isdigit, t.words)) > 0.5 * len(t.words)),
@@ -97,19 +104,37 @@ RULES = (
 )
 
 
-def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> list[Rule]:
+@dataclass(frozen=True)
+class Base:
+    """Counts that every text gets. One with fewer than ``least_words`` words, or more than ``most_repeated``
+    percent of them in repeated five-word runs, meets no further rule."""
+
+    least_words: int = 10
+    most_repeated: int = 20
+
+    def counts(self, text: Text) -> tuple[int, int, int, int, int, bool]:
+        """Words, their characters, symbols, repeated lines, repeated words, and whether the text fails."""
+        n, repeated = len(text.words), text.repeated_words()
+        failed = n < self.least_words or 100 * repeated > self.most_repeated * n
+        return n, text.word_chars, text.symbols, text.repeated_lines, repeated, failed
+
+
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000, base: Base = Base()) -> list[Rule]:
     """The rules by rejections per second of work, as measured on about ``sample_rows`` documents.
 
-    Each rule is timed alone, on texts of which nothing has been worked out yet. The order changes
-    how long the cascade takes, never which documents pass."""
+    Each rule is timed as the cascade runs it: on texts that pass the base, whose counts are known by then.
+    The order changes how long the cascade takes and which of several broken rules is named, never which
+    documents pass."""
     share = min(1.0, sample_rows / max(1, docs.count()))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spent, hits = [0.0] * len(rules), [0] * len(rules)
         for batch in slices(batches):
             for value in batch["text"]:
+                text = Text(value.as_py())
+                if base.counts(text)[-1]:
+                    continue
                 for k, rule in enumerate(rules):
-                    text = Text(value.as_py())
                     began = time.perf_counter()
                     hits[k] += rule.rejects(text)
                     spent[k] += time.perf_counter() - began
@@ -121,15 +146,14 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
     return [rules[k] for k in sorted(range(len(rules)), key=lambda k: (-gain.get(k, 0.0), k))]
 
 
-def judge(docs: DataFrame, rules: Iterable[Rule], least_words: int = 10, most_repeated: int = 20) -> DataFrame:
+def judge(docs: DataFrame, rules: Iterable[Rule], base: Base = Base()) -> DataFrame:
     """Per document ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, broken_rule``.
 
-    Words are runs without ASCII white space, and all counts cover the whole text. A document
-    fails at the base with fewer than ``least_words`` words or more than ``most_repeated`` percent
-    of its words in repeated five-word runs. The others meet ``rules`` in the given order until
-    one rejects them; ``broken_rule`` names it. A null text counts as empty. Repeated rows give
-    repeated results, no rows none.
+    Words are runs without ASCII white space, and all counts cover the whole text. Documents that
+    pass ``base`` meet ``rules`` in the given order until one rejects them; ``broken_rule`` names it.
+    A null text counts as empty. Repeated rows give repeated results, no rows none. Columns other
+    than ``doc_id`` and ``text`` play no part, whatever their names.
     """
     rules = tuple(rules)
 
@@ -138,11 +162,9 @@ def judge(docs: DataFrame, rules: Iterable[Rule], least_words: int = 10, most_re
             rows = []
             for value in batch["text"]:
                 text = Text(value.as_py())
-                n, repeated = len(text.words), text.repeated_words()
-                failed = n < least_words or 100 * repeated > most_repeated * n
-                broken = None if failed else next((r.name for r in rules if r.rejects(text)), None)
-                rows.append((n, text.word_chars, text.symbols, text.repeated_lines, repeated, failed,
-                             not failed and broken is None, broken))
+                counts = base.counts(text)
+                broken = None if counts[-1] else next((r.name for r in rules if r.rejects(text)), None)
+                rows.append((*counts, not counts[-1] and broken is None, broken))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.string()])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names)
 

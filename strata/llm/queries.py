@@ -87,7 +87,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts that describe each document's text, and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents")
-    return quality.judge(docs, quality.order_rules(docs))
+    # Of several broken rules the first is named, and their order follows measured times: equal runs may differ in it.
+    return quality.judge(docs, quality.order_rules(docs)).drop("broken_rule")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

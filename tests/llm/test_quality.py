@@ -39,3 +39,20 @@ def test_repeated_runs_with_many_different_words():
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality.judge(docs, quality.order_rules(docs)).count() == 0
+
+
+def test_prose_without_spaces_passes():
+    # Sentences made up for the test.
+    chinese = "今天早上我們沿著河邊慢慢地走到市場去買新鮮的蔬菜和水果然後回家做飯。 " * 2
+    thai = "เมื่อเช้านี้เราเดินเลียบแม่น้ำไปตลาดเพื่อซื้อผักและผลไม้สด แล้วกลับบ้านมาทำอาหารกลางวันด้วยกัน"
+    length = next(r for r in quality.RULES if r.name == "word length")
+    assert not length.rejects(quality.Text(chinese)) and not length.rejects(quality.Text(thai))
+    assert length.rejects(quality.Text("x" * 50 + " " + "é" * 30)) and length.rejects(quality.Text("a b c d"))
+
+
+def test_rules_are_timed_on_texts_that_pass_the_base(spark):
+    texts = ["too short"] * 40 + [" ".join(f"word{i}{j}" for j in range(12)) for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    short = quality.Rule("short", lambda t: len(t.words) < 5)
+    some = quality.Rule("some", lambda t: b"word3" in t.data)
+    assert [r.name for r in quality.order_rules(docs, (short, some))] == ["some", "short"]

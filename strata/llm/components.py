@@ -12,9 +12,10 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
     """Each link ``node, other`` with ``low``, the smallest of the node and all its neighbours.
 
     A grouped minimum joined back instead of a window: the minimum is taken before the shuffle,
-    and Spark can split the join where one node has very many links."""
+    and Spark can split the join where one node has very many links. The minima are merged, not
+    broadcast: a broadcast table passes through the driver, where those of all steps add up."""
     lows = links.groupBy("node").agg(F.min("other").alias("low"))
-    return links.join(lows, "node").withColumn("low", F.least("low", "node"))
+    return links.join(lows.hint("merge"), "node").withColumn("low", F.least("low", "node"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def near_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     """``a, b``: every pair of different values of ``bits`` that differ in at most ``distance`` bits.
 
     Each fingerprint enters one table row per segment and asks each segment's table for all values
-    in a small Hamming ball around its own; matches are verified over all 64 bits.
+    in a small Hamming ball around its own; matches are verified over all 64 bits. Here and below,
+    joins are merged, so that no table of fingerprints has to fit the driver.
     """
     bits = prints.select("bits").distinct()
     cuts = _segments(distance)
@@ -84,7 +85,7 @@ def near_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     asked = bits.select(F.col("bits").alias("a"), F.posexplode(F.array(*part)).alias("segment", "own")).select(
         "a", "segment", "own", F.explode(F.element_at(balls, F.col("segment") + 1)).alias("flip")).select(
         "a", "segment", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
-    return asked.join(tables, ["segment", "value"]).where(
+    return asked.join(tables.hint("merge"), ["segment", "value"]).where(
         (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b")
 
 
@@ -100,9 +101,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     prints = checkpointed(fingerprints(docs, shingle))
     nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     linked = connected_components(near_fingerprints(prints, distance))
-    groups = nodes.join(linked.withColumnRenamed("node", "bits"), "bits", "left").select(
+    groups = nodes.join(linked.withColumnRenamed("node", "bits").hint("merge"), "bits", "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component"))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = groups.join(smallest, "component").select("bits", "component_id")
-    return prints.join(classes, "bits").select(
+    classes = groups.join(smallest.hint("merge"), "component").select("bits", "component_id")
+    return prints.join(classes.hint("merge"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")

@@ -1,6 +1,6 @@
 import xxhash
 
-from strata.llm import simhash
+from strata.llm import components, simhash
 from strata.llm.components import connected_components
 from tests.llm.made_up import SCHEMA, documents
 
@@ -58,3 +58,12 @@ def test_components_of_a_long_chain(spark):
 
 def test_no_documents(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_no_table_of_links_passes_through_the_driver(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "node long, other long")
+    prints = spark.createDataFrame([(0,), (1,), (255,)], "bits long")
+    for frame in (components._smallest_neighbour(links), simhash.near_fingerprints(prints)):
+        frame.collect()
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

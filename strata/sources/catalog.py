@@ -6,7 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import setting
+
 QUALITY = "quality"
+#: So many partitions a task writes at once. Rows of any further ones are sorted by partition first.
+OPEN_PARTITIONS = 16
 
 
 def _quote(name: str) -> str:
@@ -40,7 +44,9 @@ def materialize_table(df: DataFrame, name: str, quality: str | None = None,
     writer = df.write.mode(mode).format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    # By default a task sorts all its rows by partition before it writes any, in memory or on disk.
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_PARTITIONS):
+        writer.saveAsTable(name)
     set_table_metadata(df.sparkSession, name, quality, comment)
     return df.sparkSession.table(name)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import listing_many_files
 from strata.sources import catalog
 from strata.sources.landing import FEED_SCHEMAS, read_feed_stream
 from strata.streaming.runner import batch_writes, run_available
@@ -67,7 +68,8 @@ class InferredFeed:
 
     def run(self, max_files_per_trigger: int | None = None) -> dict[str, str]:
         """Load what has arrived, let the table show it, and return the columns' types."""
-        run_available(self.start(max_files_per_trigger))
+        with listing_many_files(self.spark):
+            run_available(self.start(max_files_per_trigger))
         notes = self._notes()
         types = self._types(notes)
         shown = ", ".join(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in types.items())

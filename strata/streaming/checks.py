@@ -1,6 +1,7 @@
 """Streaming integrity checks over clean invoice lines that keep arriving.
 
-* Unique key: a running count per (invoice_no, stock_code) in the state store.
+* Unique key: a running count per (invoice_no, stock_code). Nearly every line has a key of its own,
+  so the counts are kept in files, not in a state store, and each batch adds its own to them.
 * One customer per invoice: streaming de-duplication of (invoice_no, customer_id) pairs
   feeding a running count per invoice.
 * Referential: new lines are anti-joined, pre-aggregated per customer id, with the customers
@@ -36,11 +37,24 @@ def _update_writer(out_path: str, violations_path: str, limit: int):
     return write
 
 
+def _columns(df: DataFrame, names: list[str]) -> str:
+    return ", ".join(f"{name} {df.schema[name].dataType.simpleString()}" for name in names)
+
+
 def start_unique_key_stream(clean_invoices: DataFrame, out_path: str, violations_path: str,
                             checkpoint: str) -> StreamingQuery:
-    counts = clean_invoices.groupBy(*INVOICE_KEY).agg(F.count(F.lit(1)).alias("counter"))
-    return (counts.writeStream.outputMode("update")
-            .foreachBatch(_update_writer(out_path, violations_path, 2))
+    store = _update_writer(out_path, violations_path, 2)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(*INVOICE_KEY, F.lit(1).alias("new"), F.lit(0).cast("long").alias("before"))
+        if batch_id:
+            earlier = batch.sparkSession.read.schema(f"{_columns(batch, INVOICE_KEY)}, counter long, batch_id long").parquet(out_path)
+            lines = lines.unionByName(earlier.where(F.col("batch_id") < batch_id).select(
+                *INVOICE_KEY, F.lit(0).alias("new"), F.col("counter").alias("before")))
+        counts = lines.groupBy(*INVOICE_KEY).agg(F.sum("new").alias("new"), F.max("before").alias("before")).where("new > 0")
+        store(counts.select(*INVOICE_KEY, (F.col("new") + F.col("before")).alias("counter")), batch_id)
+
+    return (clean_invoices.select(*INVOICE_KEY).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

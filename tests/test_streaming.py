@@ -10,7 +10,7 @@ from strata.operators import conform, expectations, sales
 from strata.operators.expectations import CUSTOMER_SILVER, DEFAULT_RULES, DROP, INVOICES_SILVER, select_rules
 from strata.sources.landing import bronze_schema
 from strata.streaming import checks, gold, ingest, log_report, silver
-from strata.streaming.runner import run_available
+from strata.streaming.runner import batch_writes, run_available
 
 INVOICE_DDL = ("InvoiceNo string, StockCode string, Description string, Quantity bigint, InvoiceDate string, "
                "UnitPrice double, CustomerID bigint, Country string, load_time timestamp")
@@ -225,3 +225,35 @@ def test_ingest_takes_late_and_oddly_named_files(spark, scratch):
     rows = sorted(tuple(r) for r in spark.read.parquet(table).select("CustomerID", "CustomerName", "source_file").collect())
     assert rows == [("1", "a", "customers/d1/new.csv"), ("2", 'two\nlines, "quoted"', "customers/d 0/n+ l%20.CSV"),
                     ("3", "c", "customers/d 0/n+ l%20.CSV")]
+
+
+def test_unique_key_counts_are_not_held_in_a_state_store(spark, scratch):
+    src = f"{scratch}/src"
+    for rows in ([_inv("1", None, 1, "3-1-2022 9.05", 1.0, 10)], [_inv("1", None, 1, "3-1-2022 9.05", 1.0, 10)] * 2,
+                 [_inv("2", "a", 1, "3-1-2022 9.05", 1.0, 10)]):
+        _feed(spark, src, rows)
+        run_available(checks.start_unique_key_stream(_clean(_stream(spark, src)), f"{scratch}/uk", f"{scratch}/bad", f"{scratch}/ck"))
+    assert not os.path.exists(f"{scratch}/ck/state")
+    stored = spark.read.parquet(f"{scratch}/uk").select("invoice_no", "stock_code", "counter", "batch_id").collect()
+    assert sorted(map(tuple, stored), key=repr) == [("1", None, 1, 0), ("1", None, 3, 1), ("2", "a", 1, 2)]
+    assert checks.first_violation(spark, f"{scratch}/bad") == 1
+
+
+def test_many_small_files_are_found_by_few_tasks(spark, scratch):
+    most = 4 * spark.sparkContext.defaultParallelism
+    os.makedirs(f"{scratch}/landing/customers")
+    for i in range(most + 20):
+        with open(f"{scratch}/landing/customers/{i}.csv", "w") as handle:
+            handle.write(f"CustomerID,CustomerName\n{i},N\n")
+    query = ingest.ingest(spark, f"{scratch}/landing", "customers", f"{scratch}/raw", f"{scratch}/ck")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= most
+    assert spark.read.parquet(f"{scratch}/raw").count() == most + 20
+
+
+def test_a_batch_replaces_its_own_rows(spark, scratch):
+    for number, rows in ((0, 3), (1, 5), (1, 4)):
+        batch_writes(spark.range(rows), f"{scratch}/out", number)
+    found = spark.read.parquet(f"{scratch}/out").groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 3), (1, 4)]

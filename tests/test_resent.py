@@ -19,3 +19,9 @@ def test_copies_are_found_whatever_their_order_and_repeats(spark):
     got = {r.source_file: tuple(r)[1:] for r in resent_files(spark.createDataFrame(rows, SCHEMA), list(DEFAULT_RULES)).collect()}
     assert got == {"first.csv": ("first.csv", False, 2, 3.0), "b.csv": ("first.csv", True, 2, 3.0), "a.csv": ("first.csv", True, 3, 6.0),
                    "less.csv": ("less.csv", False, 1, 3.0), "moved.csv": ("moved.csv", False, 2, 3.0), "returns.csv": ("returns.csv", False, 1, None)}
+
+
+def test_only_hashes_of_lines_are_shuffled(spark):
+    plan = resent_files(spark.createDataFrame([], SCHEMA), list(DEFAULT_RULES))._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert dealt and not any("Description" in line for line in dealt)

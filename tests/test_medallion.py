@@ -10,6 +10,7 @@ from strata.operators.expectations import DEFAULT_RULES, FAIL, INVOICES_SILVER,
 from strata.plans.batched import BatchedRun
 from strata.plans.medallion import RetailJob
 from strata.plans.retail import GOLD_TABLE
+from strata.streaming import silver
 
 ROW_RULES = [r for r in DEFAULT_RULES if r.action != FAIL]
 
@@ -125,3 +126,16 @@ def test_a_run_ends_with_rows_that_break_a_fail_rule(spark, scratch, landing):
     with pytest.raises(ExpectationFailure, match="sold"):
         run.take_batch()
     assert job.clean_table(INVOICES_SILVER).count() == 0
+
+
+def test_raw_rows_are_cleaned_in_small_pieces(spark, scratch, landing, monkeypatch):
+    pieces, seen, start = "spark.sql.files.maxPartitionBytes", [], silver.start_clean_stream
+    before = spark.conf.get(pieces)
+
+    def watched(*args):
+        seen.append(int(spark.conf.get(pieces)))
+        return start(*args)
+
+    monkeypatch.setattr(silver, "start_clean_stream", watched)
+    RetailJob(spark, landing, f"{scratch}/state", ROW_RULES).run()
+    assert seen == [32 << 20] * 2 and spark.conf.get(pieces) == before

@@ -8,7 +8,7 @@ import time
 from strata.operators import checks as batch_checks
 from strata.operators import conform, expectations, sales
 from strata.operators.expectations import CUSTOMER_SILVER, DEFAULT_RULES, DROP, INVOICES_SILVER, select_rules
-from strata.sources.landing import bronze_schema
+from strata.sources.landing import bronze_schema, read_feed
 from strata.streaming import checks, gold, ingest, log_report, silver
 from strata.streaming.runner import batch_writes, run_available
 
@@ -164,7 +164,7 @@ def test_csv_ingest_exactly_once(spark, scratch):
 
 
 def test_inferred_feed_schema_and_fixture_rows(spark, scratch):
-    from strata.sources.landing import fixture_bronze, infer_feed_schema, read_feed
+    from strata.sources.landing import fixture_bronze, infer_feed_schema
 
     landing = f"{scratch}/landing"
     _write_csv(f"{landing}/invoices/d1/a.csv",
@@ -257,3 +257,8 @@ def test_a_batch_replaces_its_own_rows(spark, scratch):
         batch_writes(spark.range(rows), f"{scratch}/out", number)
     found = spark.read.parquet(f"{scratch}/out").groupBy("batch_id").count().collect()
     assert sorted(map(tuple, found)) == [(0, 3), (1, 4)]
+
+
+def test_source_files_below_a_folder_with_accents(spark, scratch):
+    _write_csv(f"{scratch}/entrée/customers/été/a.csv", "CustomerID,CustomerName\n1,a\n")
+    assert read_feed(spark, f"{scratch}/entrée", "customers").first()["source_file"] == "customers/été/a.csv"
